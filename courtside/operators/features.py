@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import is_away, is_home, win_label
-from courtside.operators.windows import running_means
+from courtside.operators.windows import HOT_KEY_ROWS, largest_group, running_means
 from courtside.sources.schemas import SIDE_COLUMNS
 
 # Paired rows that tie on (game_date, game_id) are copies multiplied by the
@@ -41,16 +41,29 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.withColumnsRenamed(renames)
 
 
-def pair_sides(log: DataFrame, include_current: bool = True) -> DataFrame:
+def needs_split(log: DataFrame, strategy: str = "auto") -> bool:
+    """Whether the running means must split hot (team, season) keys by date.
+
+    ``auto`` measures the largest (team, season) group of finished rows; every
+    window below partitions a subset of such a group.
+    """
+    if strategy in ("split", "direct"):
+        return strategy == "split"
+    done = finished_games(log)
+    return largest_group(done, ["team_id", "season_id"]) > HOT_KEY_ROWS
+
+
+def pair_sides(log: DataFrame, include_current: bool = True, strategy: str = "auto") -> DataFrame:
     """Home and away rows paired into games with the four running means."""
+    split = needs_split(log, strategy)
     done = finished_games(log)
     home = done.where(is_home(F.col("matchup")))
     away = done.where(is_away(F.col("matchup")))
 
     home = running_means(home, ["team_id", "season_id"], "game_date", "game_id",
-                         {"avg_pts_1": F.col("pts")}, include_current)
+                         {"avg_pts_1": F.col("pts")}, include_current, split=split)
     away = running_means(away, ["team_id", "season_id"], "game_date", "game_id",
-                         {"avg_pts_2": F.col("pts")}, include_current)
+                         {"avg_pts_2": F.col("pts")}, include_current, split=split)
     home = _side(home, "1")
     away = _side(away, "2").drop("season_id", "game_date", "matchup", "plus_minus")
 
@@ -64,31 +77,32 @@ def pair_sides(log: DataFrame, include_current: bool = True) -> DataFrame:
     })
     games = running_means(games, ["team_id_1", "season_id"], "game_date", "game_id",
                           {"avg_pts_opp_1": F.col("pts_2")}, include_current,
-                          tie_cols=TIE_BREAK)
+                          tie_cols=TIE_BREAK, split=split)
     games = running_means(games, ["team_id_2", "season_id"], "game_date", "game_id",
                           {"avg_pts_opp_2": F.col("pts_1")}, include_current,
-                          tie_cols=TIE_BREAK)
+                          tie_cols=TIE_BREAK, split=split)
     return games.drop("_copy").withColumns({
         "result_1": win_label(F.col("plus_minus_1")),
         "result_2": win_label(F.col("plus_minus_2")),
     })
 
 
-def game_features(log: DataFrame, include_current: bool = True) -> DataFrame:
+def game_features(log: DataFrame, include_current: bool = True,
+                  strategy: str = "auto") -> DataFrame:
     """One labelled row per paired game.
 
     The listed columns come first; the other log columns follow with suffix
     ``_1`` (home) or ``_2`` (away), and the home row's ``matchup`` and feed
     ``plus_minus`` are kept as they are.
     """
-    games = pair_sides(log, include_current)
+    games = pair_sides(log, include_current, strategy)
     rest = [c for c in games.columns if c not in GAME_COLUMNS]
     return games.select(*GAME_COLUMNS, *rest)
 
 
-def pregame_features(log: DataFrame) -> DataFrame:
+def pregame_features(log: DataFrame, strategy: str = "auto") -> DataFrame:
     """Game features whose means cover only games before the one labelled."""
-    return game_features(log, include_current=False)
+    return game_features(log, include_current=False, strategy=strategy)
 
 
 def complete_features(games: DataFrame) -> DataFrame:

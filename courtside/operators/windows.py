@@ -11,7 +11,9 @@ levels instead:
 2. Each row is joined back to the totals before its date and finishes the
    sum with a window over its own (key, date) group only, ordered by id.
 
-The result equals the one-level ROWS frame ordered by (date, id).
+The result equals the one-level ROWS frame ordered by (date, id). The split
+costs extra shuffles, so callers measure their largest key first
+(:func:`largest_group`) and only split when it exceeds ``HOT_KEY_ROWS``.
 """
 
 from __future__ import annotations
@@ -24,10 +26,20 @@ from pyspark.sql import functions as F
 from courtside.functions.columns import clean_double
 
 
+# Rows one window task sorts comfortably; a larger key is split by date.
+HOT_KEY_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest group of ``keys`` (one small aggregation job)."""
+    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).collect()[0]
+    return int(row["m"] or 0)
+
+
 def running_means(df: DataFrame, keys: Sequence[str], date_col: str, id_col: str,
                   values: dict[str, Column], include_current: bool = True,
                   extra_counts: dict[str, Column] | None = None,
-                  tie_cols: Sequence[str] = ()) -> DataFrame:
+                  tie_cols: Sequence[str] = (), split: bool = True) -> DataFrame:
     """Add one running-mean column per entry of ``values``.
 
     ``values`` maps output name to the value column to average; NULL and NaN
@@ -39,6 +51,8 @@ def running_means(df: DataFrame, keys: Sequence[str], date_col: str, id_col: str
     """
     keys = list(keys)
     extra_counts = extra_counts or {}
+    if not split:
+        return _direct(df, keys, date_col, id_col, values, include_current, extra_counts, tie_cols)
     tag = "__rm"
     vals = {f"{tag}_v_{i}": clean_double(c) for i, c in enumerate(values.values())}
     cnts = {f"{tag}_k_{i}": F.when(c, F.lit(1)).otherwise(F.lit(0))
@@ -76,3 +90,15 @@ def running_means(df: DataFrame, keys: Sequence[str], date_col: str, id_col: str
         out[name] = (F.col(f"{k}_ps") + F.coalesce(F.sum(k).over(within), F.lit(0))).cast("bigint")
     helper = [c for c in joined.columns if c.startswith(tag)]
     return joined.withColumns(out).drop(*helper)
+
+
+def _direct(df, keys, date_col, id_col, values, include_current, extra_counts, tie_cols):
+    """The one-level window: one sort per key, for keys known not to be hot."""
+    end = 0 if include_current else -1
+    w = Window.partitionBy(*keys).orderBy(date_col, id_col, *tie_cols).rowsBetween(
+        Window.unboundedPreceding, end)
+    out = {name: F.avg(clean_double(c)).over(w) for name, c in values.items()}
+    for name, c in extra_counts.items():
+        out[name] = F.coalesce(F.sum(F.when(c, F.lit(1)).otherwise(F.lit(0))).over(w),
+                               F.lit(0)).cast("bigint")
+    return df.withColumns(out)

@@ -52,8 +52,9 @@ def golden_log(spark):
     return spark.createDataFrame(rows, TEAM_GAME_LOG)
 
 
-def test_golden_games(spark):
-    out = {r.game_id: r for r in game_features(golden_log(spark)).collect()}
+@pytest.mark.parametrize("strategy", ["direct", "split"])
+def test_golden_games(spark, strategy):
+    out = {r.game_id: r for r in game_features(golden_log(spark), strategy=strategy).collect()}
     assert set(out) == set(GOLDEN_OUT)
     for gid, want in GOLDEN_OUT.items():
         r = out[gid]
@@ -71,8 +72,9 @@ def test_carries_side_columns(spark):
     assert len(cols) == 59
 
 
-def test_pregame_first_game_has_no_average(spark):
-    out = {r.game_id: r for r in pregame_features(golden_log(spark)).collect()}
+@pytest.mark.parametrize("strategy", ["direct", "split"])
+def test_pregame_first_game_has_no_average(spark, strategy):
+    out = {r.game_id: r for r in pregame_features(golden_log(spark), strategy).collect()}
     assert out["g1"].avg_pts_1 is None and out["g1"].avg_pts_opp_2 is None
     assert out["g2"].avg_pts_opp_1 is None
     assert out["g4"].avg_pts_opp_1 == pytest.approx(90)
@@ -80,10 +82,11 @@ def test_pregame_first_game_has_no_average(spark):
     assert out["g8"].avg_pts_1 is None
 
 
+@pytest.mark.parametrize("strategy", ["direct", "split"])
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
-def test_matches_sql(spark, request, folder):
+def test_matches_sql(spark, request, folder, strategy):
     data = request.getfixturevalue(folder)
-    df = game_features(read_table(spark, data, "team_game_log"))
+    df = game_features(read_table(spark, data, "team_game_log"), strategy=strategy)
     check_against_sql(df, SQL, data, cols=GAME_COLUMNS)
 
 
