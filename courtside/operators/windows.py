@@ -102,3 +102,26 @@ def _direct(df, keys, date_col, id_col, values, include_current, extra_counts, t
         out[name] = F.coalesce(F.sum(F.when(c, F.lit(1)).otherwise(F.lit(0))).over(w),
                                F.lit(0)).cast("bigint")
     return df.withColumns(out)
+
+
+def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "position",
+                      partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n in ``order_cols`` order without a single-partition window.
+
+    Rows are range-partitioned on the order, numbered within each range, and
+    shifted by the row counts of the earlier ranges (a table with one row per
+    range, so it is small whatever the input size).
+    """
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *order_cols).withColumn(
+        "_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_part").orderBy(*order_cols)))
+    sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")) \
+        .drop("_part", "_local", "_offset")
