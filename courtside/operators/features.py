@@ -21,6 +21,9 @@ from courtside.sources.schemas import SIDE_COLUMNS
 # join. They are numbered within the game by their own means, and both
 # points-allowed windows use that number, so results are reproducible.
 TIE_BREAK = ["_copy"]
+# Repeated rows of one side of a game tie on (game_date, game_id) too; their
+# points order them (NULL first).
+SIDE_TIE_BREAK = ["pts"]
 
 FEATURES = ["avg_pts_1", "avg_pts_2", "avg_pts_opp_1", "avg_pts_opp_2"]
 
@@ -61,9 +64,11 @@ def pair_sides(log: DataFrame, include_current: bool = True, strategy: str = "au
     away = done.where(is_away(F.col("matchup")))
 
     home = running_means(home, ["team_id", "season_id"], "game_date", "game_id",
-                         {"avg_pts_1": F.col("pts")}, include_current, split=split)
+                         {"avg_pts_1": F.col("pts")}, include_current, split=split,
+                         tie_cols=SIDE_TIE_BREAK)
     away = running_means(away, ["team_id", "season_id"], "game_date", "game_id",
-                         {"avg_pts_2": F.col("pts")}, include_current, split=split)
+                         {"avg_pts_2": F.col("pts")}, include_current, split=split,
+                         tie_cols=SIDE_TIE_BREAK)
     home = _side(home, "1")
     away = _side(away, "2").drop("season_id", "game_date", "matchup", "plus_minus")
 

@@ -1,9 +1,9 @@
 -- Labelled game features: season-to-date points scored per venue before the
 -- home/away pairing, points allowed after it, labels from the points margin.
 WITH done AS (SELECT * FROM team_game_log WHERE wl IS NOT NULL),
-h AS (SELECT *, avg(pts) OVER (PARTITION BY team_id, season_id ORDER BY game_date, game_id
+h AS (SELECT *, avg(pts) OVER (PARTITION BY team_id, season_id ORDER BY game_date, game_id, pts NULLS FIRST
         ROWS UNBOUNDED PRECEDING) AS avg_pts FROM done WHERE regexp_matches(matchup, 'vs.')),
-a AS (SELECT *, avg(pts) OVER (PARTITION BY team_id, season_id ORDER BY game_date, game_id
+a AS (SELECT *, avg(pts) OVER (PARTITION BY team_id, season_id ORDER BY game_date, game_id, pts NULLS FIRST
         ROWS UNBOUNDED PRECEDING) AS avg_pts FROM done WHERE contains(matchup, '@'))
 SELECT game_id, season_id, game_date, team_id_1, team_name_1, team_id_2, team_name_2,
        pts_1, pts_2, avg_pts_1, avg_pts_2,

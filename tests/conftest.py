@@ -46,3 +46,8 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="courtside-test-")
+
+
+def pytest_configure(config):
+    import os
+    os.environ.setdefault("PYSPARK_PYTHON", "python")
