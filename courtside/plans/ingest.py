@@ -51,7 +51,7 @@ def refresh_game_logs(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def _refresh_game_logs(wh: Warehouse, as_of_year: int) -> DataFrame:
-    classified = R.classify(wh.read("api_responses"))
+    classified = R.classify_once(wh.read("api_responses"), R.GAME_LOGS)
     _quarantine(wh, classified, R.GAME_LOGS)
     log = wh.replace("team_game_log", parse_game_logs(classified, as_of_year))
     wh.replace("games", feats.game_features(log))
@@ -98,7 +98,7 @@ def _refresh_team_seasons(wh: Warehouse, as_of_year: int) -> DataFrame:
     latest = latest_season(stored)
     seasons = seasons_to_fetch(stored, as_of_year).select("season")
     requests = wh.read("team_directory").select("team_id").crossJoin(F.broadcast(seasons))
-    classified = R.classify(wh.read("api_responses"))
+    classified = R.classify_once(wh.read("api_responses"), R.DASHBOARDS)
     _quarantine(wh, classified, R.DASHBOARDS)
     answers = R.latest_per_key(R.usable(classified, R.DASHBOARDS), ["team_id", "season"])
     answered = requests.join(answers, ["team_id", "season"], "inner")
@@ -154,7 +154,7 @@ def box_rows_for(games: DataFrame, classified: DataFrame) -> DataFrame:
 def _load_box_scores(wh: Warehouse, backfill: bool) -> DataFrame:
     box = wh.read("player_box_scores")
     pending = pending_games(game_dates(wh.read("team_game_log")), box, backfill)
-    classified = R.classify(wh.read("api_responses"))
+    classified = R.classify_once(wh.read("api_responses"), R.BOX_SCORES)
     _quarantine(wh, classified, R.BOX_SCORES)
     rows = box_rows_for(pending, classified).checkpoint(eager=True)
     wh.append("player_box_scores", rows, PLAYER_BOX_SCORES)
@@ -197,7 +197,7 @@ def merge_box_scores(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Upsert: each game with a usable, non-empty latest response gets exactly its rows."""
     wh = warehouse_for(spark, data_dir, warehouse)
     box = wh.read("player_box_scores")
-    classified = R.classify(wh.read("api_responses"))
+    classified = R.classify_once(wh.read("api_responses"), R.BOX_SCORES)
     _quarantine(wh, classified, R.BOX_SCORES)
     answers = R.latest_per_key(R.usable(classified, R.BOX_SCORES), ["game_id"]) \
         .where(F.size("rows") > 0)

@@ -33,21 +33,40 @@ _RESULT_SETS = T.StructType([T.StructField("resultSets", T.ArrayType(T.StructTyp
 HEADER_ALIASES = {"turnover": "TO"}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before per-row heavy work.
+
+    A few large landed files can arrive as fewer partitions than the cluster
+    has cores; then the rows are spread by key. A scan that is already wide
+    is left as it is, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "response_id")
+    return df
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when usable) and the first result set's ``headers`` and ``rows``.
 
     Reasons: 'null_body', 'empty' (only white space), 'not_json' and
     'no_result_set' (no resultSets array whose first element has a headers
-    array and a rowSet array). A first set with no rows is usable.
+    array and a rowSet array). A first set with no rows is usable. Numbers in
+    the rows parse into their JSON text, so no value is rounded here.
     """
     body = F.col("body")
     first = F.from_json(body, _RESULT_SETS)["resultSets"][0]
-    with_set = responses.withColumn("_first", first)
-    reason = (F.when(body.isNull(), F.lit("null_body"))
+    with_set = spread(responses).withColumn("_first", first)
+    has_set = (F.col("_first").isNotNull() & F.col("_first.headers").isNotNull()
+               & F.col("_first.rowSet").isNotNull())
+    # usable bodies are decided by the one typed parse; only the rest are
+    # parsed again to tell text that is not JSON from JSON without a result set
+    reason = (F.when(has_set, F.lit(None).cast("string"))
+              .when(body.isNull(), F.lit("null_body"))
               .when(F.trim(body) == "", F.lit("empty"))
               .when(F.try_parse_json(body).isNull(), F.lit("not_json"))
-              .when(F.col("_first").isNull() | F.col("_first.headers").isNull()
-                    | F.col("_first.rowSet").isNull(), F.lit("no_result_set")))
+              .otherwise(F.lit("no_result_set")))
     return (with_set.withColumn("reason", reason)
             .withColumn("headers", F.when(F.col("reason").isNull(),
                                           F.transform("_first.headers", lambda h: F.upper(h))))
@@ -55,6 +74,18 @@ def classify(responses: DataFrame) -> DataFrame:
             .drop("_first"))
 
 
+def classify_once(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """:func:`classify`, materialised in the shared checkpoint folder.
+
+    Jobs that use the parsed responses more than once (quarantine and load)
+    parse every body once; the checkpoint also cuts the lineage back to the
+    raw bodies, so a lost executor does not force a re-parse.
+    """
+    if endpoint is not None:
+        responses = responses.where(F.col("endpoint") == endpoint)
+    return classify(responses).checkpoint(eager=True)
+
+
 def usable(classified: DataFrame, endpoint: str) -> DataFrame:
     return classified.where((F.col("endpoint") == endpoint) & F.col("reason").isNull())
 
@@ -77,9 +108,9 @@ def latest_per_key(responses: DataFrame, keys: list[str]) -> DataFrame:
     return responses.groupBy(*keys).agg(best).select(*keys, "_r.*")
 
 
-def _value(header: str) -> Column:
-    pos = F.array_position(F.col("headers"), header.upper())
-    return F.when(pos > 0, F.element_at(F.col("row"), pos.cast("int")))
+def _value(pos_col: str) -> Column:
+    pos = F.col(pos_col)
+    return F.when(pos > 0, F.element_at(F.col("row"), pos))
 
 
 def _typed(text: Column, dtype: T.DataType) -> Column:
@@ -101,14 +132,19 @@ def explode_rows(responses: DataFrame, schema: T.StructType, overrides: dict[str
     ``overrides`` give columns taken from the request rather than the payload;
     columns the payload lacks are NULL. ``keep`` carries request columns along.
     """
-    exploded = responses.select(*keep, *[c for c in ("headers",) if c not in keep],
-                                F.explode("rows").alias("row"), *[
-                                    v.alias(f"_o_{k}") for k, v in overrides.items()])
+    wanted = [f for f in schema.fields if f.name not in overrides]
+    # header positions are looked up once per response, not once per row
+    positions = [F.array_position(F.col("headers"), HEADER_ALIASES.get(f.name, f.name).upper())
+                 .cast("int").alias(f"_p_{f.name}") for f in wanted]
+    located = responses.select(*keep, "rows", *positions, *[
+        v.alias(f"_o_{k}") for k, v in overrides.items()])
+    pos_names = [f"_p_{f.name}" for f in wanted]
+    exploded = located.select(*keep, *pos_names, *[f"_o_{k}" for k in overrides],
+                              F.explode("rows").alias("row"))
     cols = []
     for f in schema.fields:
         if f.name in overrides:
             cols.append(F.col(f"_o_{f.name}").cast(f.dataType).alias(f.name))
         else:
-            header = HEADER_ALIASES.get(f.name, f.name)
-            cols.append(_typed(_value(header), f.dataType).alias(f.name))
+            cols.append(_typed(_value(f"_p_{f.name}"), f.dataType).alias(f.name))
     return exploded.select(*keep, *cols)
