@@ -56,21 +56,38 @@ def needs_split(log: DataFrame, strategy: str = "auto") -> bool:
     return largest_group(done, ["team_id", "season_id"]) > HOT_KEY_ROWS
 
 
+def home_rows(log: DataFrame) -> DataFrame:
+    """Finished rows whose matchup matches 'vs.' (a NULL matchup matches neither side)."""
+    return finished_games(log).where(is_home(F.col("matchup")))
+
+
+def away_rows(log: DataFrame) -> DataFrame:
+    """Finished rows whose matchup contains '@'."""
+    return finished_games(log).where(is_away(F.col("matchup")))
+
+
+def side_averages(rows: DataFrame, out: str, include_current: bool = True,
+                  split: bool = False) -> DataFrame:
+    """Season-to-date mean points scored per (team, season) at one venue."""
+    return running_means(rows, ["team_id", "season_id"], "game_date", "game_id",
+                         {out: F.col("pts")}, include_current, split=split,
+                         tie_cols=SIDE_TIE_BREAK)
+
+
+def suffix_side(rows: DataFrame, suffix: str) -> DataFrame:
+    """Suffix the side columns with _1 (home) or _2 (away); the away copy of
+    season, date, matchup and feed margin is dropped."""
+    out = _side(rows, suffix)
+    if suffix == "2":
+        out = out.drop("season_id", "game_date", "matchup", "plus_minus")
+    return out
+
+
 def pair_sides(log: DataFrame, include_current: bool = True, strategy: str = "auto") -> DataFrame:
     """Home and away rows paired into games with the four running means."""
     split = needs_split(log, strategy)
-    done = finished_games(log)
-    home = done.where(is_home(F.col("matchup")))
-    away = done.where(is_away(F.col("matchup")))
-
-    home = running_means(home, ["team_id", "season_id"], "game_date", "game_id",
-                         {"avg_pts_1": F.col("pts")}, include_current, split=split,
-                         tie_cols=SIDE_TIE_BREAK)
-    away = running_means(away, ["team_id", "season_id"], "game_date", "game_id",
-                         {"avg_pts_2": F.col("pts")}, include_current, split=split,
-                         tie_cols=SIDE_TIE_BREAK)
-    home = _side(home, "1")
-    away = _side(away, "2").drop("season_id", "game_date", "matchup", "plus_minus")
+    home = suffix_side(side_averages(home_rows(log), "avg_pts_1", include_current, split), "1")
+    away = suffix_side(side_averages(away_rows(log), "avg_pts_2", include_current, split), "2")
 
     games = home.join(away, "game_id", "inner")
     copy = Window.partitionBy("game_id").orderBy(

@@ -181,7 +181,7 @@ def _shard_epoch(state, cfg: TrainConfig, feature_cols: list[str], label_col: st
             "block": np.arange(len(blocks), dtype=np.int32),
             "n": np.full(len(blocks), seen, dtype=np.int64),
             "steps": np.full(len(blocks), steps, dtype=np.int64),
-            "values": [b.tolist() for b in blocks],
+            "values": blocks,
         })
 
     return run
