@@ -3,8 +3,8 @@
 Home form of a name is the newest game row (by game_date, then game_id) with
 that name as team_name_1; away form likewise as team_name_2. The newest row
 is picked with ``max_by`` in a grouped aggregation, which reduces each map
-partition to one candidate per name before the shuffle, so a team that plays
-many games costs nothing extra.
+partition to one candidate per name and venue before the shuffle, so a team
+that plays many games costs nothing extra.
 """
 
 from __future__ import annotations
@@ -13,46 +13,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _newest(games: DataFrame, name_col: str, avg: str, opp: str, prefix: str) -> DataFrame:
-    order = F.struct("game_date", "game_id", F.col(avg), F.col(opp))
-    best = F.max_by(F.struct(F.col(avg).alias("a"), F.col(opp).alias("o"),
-                             F.col("game_date").alias("d")), order)
-    return (games.where(F.col(name_col).isNotNull())
-            .groupBy(F.col(name_col).alias("team_name"))
-            .agg(best.alias("b"))
-            .select("team_name",
-                    F.col("b.a").alias(f"{prefix}_avg_pts"),
-                    F.col("b.o").alias(f"{prefix}_avg_pts_opp"),
-                    F.col("b.d").alias(f"{prefix}_date")))
+def latest_forms(games: DataFrame) -> DataFrame:
+    """Newest form per (team name, venue) from one pass over the games.
+
+    Each game row yields a home record (team_name_1) and an away record
+    (team_name_2); one grouped ``max_by`` keeps the newest record of each name
+    at each venue. Home and away lookups below both read this one aggregate.
+    """
+    home = F.struct(F.col("team_name_1").alias("team_name"), F.lit("home").alias("venue"),
+                    F.col("avg_pts_1").alias("a"), F.col("avg_pts_opp_1").alias("o"),
+                    "game_date", "game_id")
+    away = F.struct(F.col("team_name_2").alias("team_name"), F.lit("away").alias("venue"),
+                    F.col("avg_pts_2").alias("a"), F.col("avg_pts_opp_2").alias("o"),
+                    "game_date", "game_id")
+    rec = games.select(F.inline(F.array(home, away))).where(F.col("team_name").isNotNull())
+    order = F.struct("game_date", "game_id", "a", "o")
+    best = F.max_by(F.struct("a", "o", F.col("game_date").alias("d")), order).alias("b")
+    return rec.groupBy("team_name", "venue").agg(best).select(
+        "team_name", "venue", F.col("b.a").alias("avg_pts"), F.col("b.o").alias("avg_pts_opp"),
+        F.col("b.d").alias("game_date"))
+
+
+def _venue(forms: DataFrame, venue: str) -> DataFrame:
+    return forms.where(F.col("venue") == venue).select(
+        "team_name", F.col("avg_pts").alias(f"{venue}_avg_pts"),
+        F.col("avg_pts_opp").alias(f"{venue}_avg_pts_opp"),
+        F.col("game_date").alias(f"{venue}_date"))
 
 
 def home_form(games: DataFrame) -> DataFrame:
-    return _newest(games, "team_name_1", "avg_pts_1", "avg_pts_opp_1", "home")
+    return _venue(latest_forms(games), "home")
 
 
 def away_form(games: DataFrame) -> DataFrame:
-    return _newest(games, "team_name_2", "avg_pts_2", "avg_pts_opp_2", "away")
+    return _venue(latest_forms(games), "away")
 
 
 def team_latest_form(games: DataFrame) -> DataFrame:
     """One row per name seen at either venue with its newest home and away form."""
-    return (home_form(games).join(away_form(games), "team_name", "full_outer")
+    forms = latest_forms(games)
+    return (_venue(forms, "home").join(_venue(forms, "away"), "team_name", "full_outer")
             .select("team_name", "home_avg_pts", "home_avg_pts_opp", "home_date",
                     "away_avg_pts", "away_avg_pts_opp", "away_date"))
 
 
+# Largest form table (names x venues) that is broadcast to the request side.
+BROADCAST_FORM_ROWS = 2_000_000
+
+
 def attach_features(requests: DataFrame, games: DataFrame,
                     home_name: str = "team_name_1", away_name: str = "team_name_2") -> DataFrame:
     """Add the four model features to each request row by exact name match.
 
     Unmatched names leave their two features NULL; every request row is kept,
-    repeats included. The form tables hold one row per team name, so adaptive
-    execution broadcasts them once their measured size is small.
+    repeats included. The form table (one row per name and venue) is computed
+    once and checkpointed; it is broadcast only when its row count is under
+    ``BROADCAST_FORM_ROWS``, else both lookups are shuffle joins.
     """
-    home = home_form(games).select(
+    forms = latest_forms(games).checkpoint(eager=True)
+    if forms.count() <= BROADCAST_FORM_ROWS:
+        forms = F.broadcast(forms)
+    home = _venue(forms, "home").select(
         F.col("team_name").alias("_h"), F.col("home_avg_pts").alias("avg_pts_1"),
         F.col("home_avg_pts_opp").alias("avg_pts_opp_1"))
-    away = away_form(games).select(
+    away = _venue(forms, "away").select(
         F.col("team_name").alias("_a"), F.col("away_avg_pts").alias("avg_pts_2"),
         F.col("away_avg_pts_opp").alias("avg_pts_opp_2"))
     out = requests.join(home, requests[home_name] == home["_h"], "left")
