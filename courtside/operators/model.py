@@ -1,8 +1,10 @@
 """The saved home-win model: scaler statistics plus network weights, as Parquet.
 
-A model folder holds ``scaler`` (one row per feature: mean, std, scale) and
-``weights`` (one row per weight matrix or bias vector, values row-major), so
-a later run scores without training and without any pickled objects.
+Each save writes a new version folder holding ``scaler`` (one row per
+feature: mean, std, scale) and ``weights`` (one row per weight matrix or bias
+vector, values row-major) and publishes it with a commit marker; loading
+reads the latest committed version. A later run scores without training and
+without any pickled objects, and a save never touches an earlier version.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from courtside.operators.features import FEATURES
 from courtside.operators.metrics import predicted_class
 from courtside.operators.network import probability_column
 from courtside.operators.scaler import Scaler
+from courtside.sources import commits
 
 WEIGHTS_SCHEMA = "position int, rows int, cols int, values array<double>"
 
@@ -38,19 +41,31 @@ class HomeWinModel:
         return out.withColumn("predicted", predicted_class(F.col(p)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.scaler.table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+        version = commits.new_version()
+        folder = f"{path}/data/{version}"
+        self.scaler.table(spark).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/scaler")
         rows = []
         for i, w in enumerate(self.params):
             arr = np.asarray(w, dtype=np.float64)
             r, c = (arr.shape[0], arr.shape[1]) if arr.ndim == 2 else (1, arr.shape[0])
             rows.append((i, int(r), int(c), arr.ravel().tolist()))
         spark.createDataFrame(rows, WEIGHTS_SCHEMA).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{path}/weights")
+            .write.mode("errorifexists").parquet(f"{folder}/weights")
+        commits.write_marker(spark, f"{path}/_commits/{version}", {"kind": "full"})
+
+    @staticmethod
+    def latest(spark: SparkSession, path: str) -> str | None:
+        """Folder of the latest committed version under ``path``, or None."""
+        markers = commits.list_markers(spark, f"{path}/_commits")
+        return f"{path}/data/{markers[-1][0]}" if markers else None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HomeWinModel":
-        scaler = Scaler.from_table(spark.read.parquet(f"{path}/scaler"))
-        rows = sorted(spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{path}/weights").collect(),
+        folder = cls.latest(spark, path)
+        if folder is None:
+            raise FileNotFoundError(f"no saved model under {path}")
+        scaler = Scaler.from_table(spark.read.parquet(f"{folder}/scaler"))
+        rows = sorted(spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights").collect(),
                       key=lambda r: r.position)
         params = []
         for r in rows:

@@ -18,7 +18,7 @@ from courtside.operators.windows import global_row_number
 from courtside.plans.common import warehouse_for
 from courtside.sources import responses as R
 from courtside.sources.schemas import PLAYER_BOX_SCORES, TEAM_GAME_LOG, TEAM_SEASONS
-from courtside.sources.tables import Warehouse, conform
+from courtside.sources.tables import Warehouse, conform, read_table, read_table_or_empty
 
 DEFAULT_SEASON = "2009-10"
 
@@ -78,9 +78,8 @@ def seasons_to_fetch(stored: DataFrame, as_of_year: int) -> DataFrame:
 
 def season_refresh_plan(spark: SparkSession, data_dir: str, as_of_year: int = 2027) -> DataFrame:
     """Every (team, season) dashboard request an incremental season load must make."""
-    wh = Warehouse(spark, data_dir)
-    stored = wh.read("team_seasons")
-    teams = wh.read("team_directory").select("team_id", "full_name")
+    stored = read_table_or_empty(spark, data_dir, "team_seasons")
+    teams = read_table(spark, data_dir, "team_directory").select("team_id", "full_name")
     seasons = seasons_to_fetch(stored, as_of_year)
     return teams.crossJoin(F.broadcast(seasons)).select(
         "team_id", "full_name", "season", "replaces_stored")
@@ -136,8 +135,8 @@ def pending_games(games: DataFrame, box: DataFrame, backfill: bool = False) -> D
 
 
 def box_score_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse(spark, data_dir)
-    pending = pending_games(game_dates(wh.read("team_game_log")), wh.read("player_box_scores"))
+    pending = pending_games(game_dates(read_table(spark, data_dir, "team_game_log")),
+                            read_table_or_empty(spark, data_dir, "player_box_scores"))
     return global_row_number(pending, ["game_date", "game_id"]).select(
         "game_id", "game_date", "position")
 
@@ -180,13 +179,12 @@ def backfill_box_scores(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 def late_box_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games behind the load mark, never loaded, for which a usable response has landed."""
-    wh = Warehouse(spark, data_dir)
-    box = wh.read("player_box_scores")
-    games = game_dates(wh.read("team_game_log"))
+    box = read_table_or_empty(spark, data_dir, "player_box_scores")
+    games = game_dates(read_table(spark, data_dir, "team_game_log"))
     mark = box.agg(F.max("game_date").alias("mark"))
     behind = games.crossJoin(F.broadcast(mark)).where(F.col("game_date") < F.col("mark")) \
         .join(box.select("game_id").distinct(), "game_id", "left_anti")
-    ok = R.usable(R.classify(wh.read("api_responses")), R.BOX_SCORES)
+    ok = R.usable(R.classify(read_table(spark, data_dir, "api_responses")), R.BOX_SCORES)
     counts = ok.groupBy("game_id").agg(F.count(F.lit(1)).alias("responses"),
                                        F.max("fetched_at").alias("last_fetched_at"))
     return behind.join(counts, "game_id", "inner").select(
@@ -212,7 +210,7 @@ def merge_box_scores(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable responses with the reason, and whether a later usable one replaced them."""
-    classified = R.classify(Warehouse(spark, data_dir).read("api_responses"))
+    classified = R.classify(read_table(spark, data_dir, "api_responses"))
     bad = R.quarantined(classified)
     ok = classified.where(F.col("reason").isNull()).groupBy("endpoint", *R.REQUEST_KEYS) \
         .agg(F.max("fetched_at").alias("_last_ok"))

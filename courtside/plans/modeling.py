@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,10 +10,10 @@ from courtside.functions.columns import is_validation, season_start_of_id, stand
 from courtside.operators import features as feats
 from courtside.operators import metrics
 from courtside.operators.model import HomeWinModel
-from courtside.operators.network import TrainConfig, cross_entropy, forward, train_network
+from courtside.operators.network import TrainConfig, train_network
 from courtside.operators.scaler import Scaler, fit_scaler
 from courtside.session import stable_folder
-from courtside.sources.tables import path_exists, read_table
+from courtside.sources.tables import read_table
 
 FEATURES = feats.FEATURES
 LABEL = "result_1"
@@ -84,7 +83,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, model_path: str | Non
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> HomeWinModel:
     """Load the saved model; a data folder without one gets it trained and saved once."""
     path = model_path or default_model_path(spark, data_dir)
-    if not path_exists(spark, f"{path}/weights/_SUCCESS"):
+    if HomeWinModel.latest(spark, path) is None:
         train_and_evaluate(spark, data_dir, path)
     return HomeWinModel.load(spark, path)
 
@@ -93,7 +92,7 @@ def train_classifier(spark: SparkSession, data_dir: str, model_path: str | None
     """Fit the network on the training split and list the saved weight tensors."""
     path = model_path or default_model_path(spark, data_dir)
     train_and_evaluate(spark, data_dir, path)
-    w = spark.read.parquet(f"{path}/weights")
+    w = spark.read.parquet(f"{HomeWinModel.latest(spark, path)}/weights")
     return w.select("position", "rows", "cols", F.size("values").alias("n_values"),
                     F.sqrt(F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x))
                     .alias("l2_norm")).orderBy("position")
@@ -290,9 +289,13 @@ def logistic_regression_baseline(spark: SparkSession, data_dir: str,
     vec = _vector_rows(rows, scaler).checkpoint(eager=True)
     lr = LogisticRegression(regParam=0.0, standardization=False, fitIntercept=True, maxIter=100)
     model = lr.fit(vec.where(~F.col("is_validation")))
+    from courtside.sources import commits
     path = model_path or stable_folder(spark, "models", data_dir, "logistic")
-    model.write().overwrite().save(f"{path}/logistic")
-    scaler.table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+    version = commits.new_version()
+    model.write().save(f"{path}/data/{version}/logistic")
+    scaler.table(spark).coalesce(1).write.mode("errorifexists").parquet(
+        f"{path}/data/{version}/scaler")
+    commits.write_marker(spark, f"{path}/_commits/{version}", {"kind": "full"})
     return _mllib_report(spark, model, vec)
 
 

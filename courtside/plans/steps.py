@@ -17,7 +17,7 @@ from courtside.plans import ingest
 from courtside.plans.common import games_of, warehouse_for
 from courtside.sources import responses as R
 from courtside.sources.schemas import PLAYER_BOX_SCORES, TEAM_GAME_LOG, TEAM_SEASONS
-from courtside.sources.tables import Warehouse, read_table
+from courtside.sources.tables import read_table, read_table_or_empty
 
 MODEL_COLUMNS = ["team_id_1", *feats.FEATURES, "result_1"]
 
@@ -190,7 +190,7 @@ def team_season_grid(spark: SparkSession, data_dir: str, as_of_year: int = 2027)
 # ---------------------------------------------------------------- aggregates
 
 def latest_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.latest_season(Warehouse(spark, data_dir).read("team_seasons"))
+    return ingest.latest_season(read_table_or_empty(spark, data_dir, "team_seasons"))
 
 
 def latest_loaded_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +290,7 @@ def season_label_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasons_to_refresh(spark: SparkSession, data_dir: str, as_of_year: int = 2027) -> DataFrame:
-    stored = Warehouse(spark, data_dir).read("team_seasons")
+    stored = read_table_or_empty(spark, data_dir, "team_seasons")
     return ingest.seasons_to_fetch(stored, as_of_year)
 
 

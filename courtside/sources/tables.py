@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.sources import commits
 from courtside.sources.schemas import SCHEMAS
 
 
@@ -65,7 +66,11 @@ class Warehouse:
     """Tables of one deployment: reads fall back to a seed folder, writes stay here.
 
     ``seed`` is the folder holding the tables as delivered (read-only);
-    ``root`` is where this deployment writes its tables.
+    ``root`` is where this deployment writes its tables. Each table is a set
+    of versions published by commit markers (see ``courtside.sources.commits``):
+    a replace adds a full version, an append adds a version holding only the
+    new rows. The current table is the last full version (or the seed's table
+    when there is none) plus every append committed after it.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
@@ -74,67 +79,63 @@ class Warehouse:
         self.seed = seed
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return f"{self.root}/{name}"
+
+    def _state(self, name: str) -> tuple[str | None, list[str]]:
+        """(last full version or None, appends after it)."""
+        full, appends = None, []
+        for version, marker in commits.list_markers(self.spark, f"{self.path(name)}/_commits"):
+            if marker.get("kind") == "full":
+                full, appends = version, []
+            else:
+                appends.append(version)
+        return full, appends
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        full, appends = self._state(name)
+        return full is not None or bool(appends)
+
+    def _data(self, name: str, version: str) -> str:
+        return f"{self.path(name)}/data/{version}"
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The stored table: this warehouse's copy, else the seed's, else empty."""
+        """The current table: last full version (else the seed's) plus later appends."""
         schema = schema or SCHEMAS.get(name)
-        if self.exists(name):
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            return reader.parquet(self.path(name))
-        if self.seed is not None and path_exists(self.spark, table_path(self.seed, name)):
-            return read_table(self.spark, self.seed, name, schema)
-        if schema is None:
+        full, appends = self._state(name)
+        if full is not None:
+            base = self.spark.read.schema(schema).parquet(self._data(name, full)) \
+                if schema is not None else self.spark.read.parquet(self._data(name, full))
+        elif self.seed is not None and path_exists(self.spark, table_path(self.seed, name)):
+            base = read_table(self.spark, self.seed, name, schema)
+        elif schema is not None:
+            base = self.spark.createDataFrame([], schema)
+        else:
             raise FileNotFoundError(name)
-        return self.spark.createDataFrame([], schema)
+        if appends:
+            paths = [self._data(name, v) for v in appends]
+            added = self.spark.read.schema(base.schema).parquet(*paths)
+            base = base.unionByName(added)
+        return base
 
-    def _reads_own_table(self, df: DataFrame, name: str) -> bool:
-        target = self.path(name)
-        try:
-            files = df.inputFiles()
-        except Exception:
-            return True
-        return any(f.split(":", 1)[-1].lstrip("/").startswith(target.lstrip("/"))
-                   or f.startswith(target) for f in files)
+    def _publish(self, name: str, df: DataFrame, kind: str) -> None:
+        version = commits.new_version()
+        df.write.mode("errorifexists").parquet(self._data(name, version))
+        commits.write_marker(self.spark, f"{self.path(name)}/_commits/{version}", {"kind": kind})
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a whole table and return it as read back.
-
-        When the new rows are computed from the table being replaced they are
-        first materialised in the shared checkpoint folder, so the overwrite
-        never reads the files it is deleting.
-        """
-        schema = df.schema
-        if self._reads_own_table(df, name):
-            df = df.checkpoint(eager=True)
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
-    def _bootstrap(self, name: str) -> None:
-        """Copy a seed table into this warehouse before its first in-place change.
+        """Publish ``df`` as the whole table and return it as read back.
 
-        In a deployment the warehouse holds the tables itself and this never
-        runs; it exists for runs over read-only delivered data.
+        The new version is written beside the old one and made current by its
+        commit marker, so a plan reading the old table never sees it change.
         """
-        if not self.exists(name) and self.seed is not None and \
-                path_exists(self.spark, table_path(self.seed, name)):
-            read_table(self.spark, self.seed, name, SCHEMAS.get(name)) \
-                .write.mode("overwrite").parquet(self.path(name))
+        self._publish(name, df, "full")
+        return self.read(name, df.schema)
 
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> None:
-        """Append rows by column name; the table is created with ``schema`` if absent.
+        """Append rows by column name (unknown columns fail, missing ones are NULL).
 
-        Spark's file commit protocol publishes the batch's files only when the
-        whole write job commits, so a failed append leaves no partial batch.
+        The rows become visible together when their commit marker is written,
+        so a failed append leaves no partial batch.
         """
         schema = schema or SCHEMAS.get(name) or df.schema
-        rows = conform(df, schema)
-        self._bootstrap(name)
-        if not self.exists(name):
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
-        rows.write.mode("append").parquet(self.path(name))
+        self._publish(name, conform(df, schema), "append")

@@ -1,12 +1,14 @@
 """Sources, sinks and run helpers shared by the streaming jobs.
 
 Sources are file streams over Parquet folders with explicit schemas. Sinks
-written from ``foreachBatch`` put each micro-batch in its own
-``batch_id=<n>`` folder and overwrite only that folder, so a batch replayed
-after a restart replaces its own output instead of doubling it; together
-with the checkpointed source offsets this gives exactly-once results. Tables
-that are upserted keep every batch's changed rows and resolve the current
-row per key at read time (the greatest batch wins).
+written from ``foreachBatch`` put each micro-batch in its own folder
+``batch_id=<n>/attempt=<id>`` and publish it with a commit marker
+``_commits/batch_id=<n>``. A batch replayed after a restart finds its marker
+and writes nothing, and an attempt that died before its marker is never
+read, so with the checkpointed source offsets every batch counts exactly
+once and nothing is ever overwritten. Tables that are upserted keep every
+batch's changed rows and resolve the current row per key at read time (the
+greatest batch wins).
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from courtside.sources import commits
 from courtside.sources.schemas import SCHEMAS
-from courtside.sources.tables import path_exists
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -45,20 +47,41 @@ def stream_data_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int,
-                partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows into its own folder, replacing an earlier attempt."""
-    writer = df.write.mode("overwrite")
+                partition_by: Sequence[str] = (), payload: dict | None = None) -> bool:
+    """Write one micro-batch's rows and publish them; False if already published."""
+    spark = df.sparkSession
+    marker = f"{folder}/_commits/batch_id={batch_id}"
+    if commits.exists(spark, marker):
+        return False
+    attempt = commits.new_version()
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/batch_id={batch_id}")
-
-
-def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All batch folders of a sink, with their ``batch_id``; empty if none yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(folder)
+    writer.parquet(f"{folder}/batch_id={batch_id}/attempt={attempt}")
+    commits.write_marker(spark, marker, {"attempt": attempt, **(payload or {})})
+    return True
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[tuple[int, str, dict]]:
+    """(batch_id, data path, marker payload) of every published batch, in batch order."""
+    out = []
+    for name, payload in commits.list_markers(spark, f"{folder}/_commits"):
+        batch_id = int(name.split("=", 1)[1])
+        out.append((batch_id, f"{folder}/batch_id={batch_id}/attempt={payload['attempt']}",
+                    payload))
+    return sorted(out)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType,
+                 partition_fields: Sequence[T.StructField] = ()) -> DataFrame:
+    """All published batches of a sink, with their ``batch_id``; empty if none yet."""
+    full = T.StructType(list(schema.fields) + list(partition_fields)
+                        + [T.StructField("batch_id", T.LongType()),
+                           T.StructField("attempt", T.StringType())])
+    paths = [p for _, p, _ in committed_batches(spark, folder)]
+    if not paths:
+        return spark.createDataFrame([], full).drop("attempt")
+    return spark.read.schema(full).option("basePath", folder).parquet(*paths).drop("attempt")
 
 
 def latest_by_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:

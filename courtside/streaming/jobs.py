@@ -17,13 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from courtside.operators import features as feats
 from courtside.operators import form
 from courtside.operators.odds import QUOTE_COLUMNS, QUOTE_KEY
-from courtside.plans.ingest import box_rows_for, game_dates, pending_games
+from courtside.plans.ingest import game_dates, pending_games
 from courtside.session import run_folder
 from courtside.sources import responses as R
 from courtside.sources.schemas import PLAYER_BOX_SCORES, TEAM_GAME_LOG
 from courtside.sources.tables import read_table
-from courtside.streaming.common import (latest_by_key, read_batches, run_to_end,
-                                        stream_data_table, write_batch)
+from courtside.sources.tables import path_exists
+from courtside.streaming.common import (committed_batches, latest_by_key, read_batches,
+                                        run_to_end, stream_data_table, write_batch)
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -185,25 +186,27 @@ def start_game_features(log_rows: DataFrame, sink: str, checkpoint: str,
     """Keep the games table and per-season form candidates current as log rows arrive.
 
     Every running mean is partitioned by season, so a batch only recomputes
-    the seasons it touches: its rows are appended to the raw log (partitioned
-    by season, one folder per batch), those seasons' games are rebuilt from
-    all raw rows and replace their partitions of the games table, and the
-    newest home and away form per team name within each rebuilt season
-    replaces that season's form candidates. A late row for an earlier date
-    therefore updates every later game of its season.
+    the seasons it touches: its rows are published to the raw log
+    (partitioned by season), those seasons' games are rebuilt from all raw
+    rows and published as the batch's version of those seasons, and the
+    newest home and away form per team name within each rebuilt season is
+    published beside them. Reading takes each season from the latest batch
+    that rebuilt it. A late row for an earlier date therefore updates every
+    later game of its season.
     """
+    raw_schema = T.StructType([f for f in TEAM_GAME_LOG.fields if f.name != "season_id"])
+    season_field = [T.StructField("season_id", T.StringType())]
+
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if any(b == batch_id for b, _, _ in committed_batches(spark, f"{sink}/games")):
+            return
+        seasons = [r.season_id for r in batch.select("season_id").distinct().collect()]
         write_batch(batch, f"{sink}/raw", batch_id, partition_by=["season_id"])
-        seasons = batch.select("season_id").distinct()
-        raw = spark.read.schema(T.StructType(
-            [f for f in TEAM_GAME_LOG.fields if f.name != "season_id"]
-            + [T.StructField("batch_id", T.LongType()), T.StructField("season_id", T.StringType())])) \
-            .parquet(f"{sink}/raw")
-        touched = raw.join(F.broadcast(seasons), "season_id", "left_semi").drop("batch_id")
-        games = feats.game_features(touched).checkpoint(eager=True)
-        (games.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season_id").parquet(f"{sink}/games"))
+        raw = read_batches(spark, f"{sink}/raw", raw_schema, season_field)
+        touched = raw.where(F.col("season_id").isin(seasons)).drop("batch_id")
+        games = feats.game_features(touched.select(*[f.name for f in TEAM_GAME_LOG.fields]))
+        games = games.checkpoint(eager=True)
         home = games.groupBy("season_id", F.col("team_name_1").alias("team_name")).agg(
             F.max_by(F.struct("game_date", "game_id", "avg_pts_1", "avg_pts_opp_1"),
                      F.struct("game_date", "game_id", "avg_pts_1", "avg_pts_opp_1")).alias("h"))
@@ -211,26 +214,41 @@ def start_game_features(log_rows: DataFrame, sink: str, checkpoint: str,
             F.max_by(F.struct("game_date", "game_id", "avg_pts_2", "avg_pts_opp_2"),
                      F.struct("game_date", "game_id", "avg_pts_2", "avg_pts_opp_2")).alias("a"))
         cands = home.join(away, ["season_id", "team_name"], "full_outer")
-        (cands.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season_id").parquet(f"{sink}/form_candidates"))
+        write_batch(cands, f"{sink}/form_candidates", batch_id, partition_by=["season_id"],
+                    payload={"seasons": seasons})
+        write_batch(games, f"{sink}/games", batch_id, partition_by=["season_id"],
+                    payload={"seasons": seasons})
 
     return _trigger(log_rows.writeStream.foreachBatch(update)
                     .option("checkpointLocation", checkpoint), trigger).start()
 
 
+def _current_seasons(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of each season's partition in the latest batch that rebuilt it."""
+    latest: dict[str, str] = {}
+    for _, path, payload in committed_batches(spark, folder):
+        for season in payload.get("seasons", []):
+            latest[season] = f"{path}/season_id={season}"
+    return [p for p in latest.values() if path_exists(spark, p)]
+
+
 def read_game_features(spark: SparkSession, sink: str) -> DataFrame:
-    """The streamed games table, read with its schema (season_id stays text)."""
-    from courtside.sources.tables import path_exists
+    """The streamed games table: each season as its latest rebuild left it."""
     schema = feats.game_features(spark.createDataFrame([], TEAM_GAME_LOG),
                                  strategy="direct").schema
-    if not path_exists(spark, f"{sink}/games"):
+    paths = _current_seasons(spark, f"{sink}/games")
+    if not paths:
         return spark.createDataFrame([], schema).select(*_STREAM_GAME_COLUMNS)
-    return spark.read.schema(schema).parquet(f"{sink}/games").select(*_STREAM_GAME_COLUMNS)
+    read_schema = T.StructType([f for f in schema.fields if f.name != "season_id"])
+    df = spark.read.schema(read_schema).parquet(*paths).withColumn(
+        "season_id", F.regexp_extract(F.col("_metadata.file_path"), "season_id=([^/]+)", 1))
+    return df.select(*_STREAM_GAME_COLUMNS)
 
 
 def read_latest_form(spark: SparkSession, sink: str) -> DataFrame:
     """Newest home and away form per name across the seasons' candidates."""
-    c = spark.read.parquet(f"{sink}/form_candidates")
+    paths = _current_seasons(spark, f"{sink}/form_candidates")
+    c = spark.read.parquet(*paths)
     home = c.where(F.col("h").isNotNull()).groupBy("team_name").agg(
         F.max_by("h", F.struct("h.game_date", "h.game_id", "h.avg_pts_1", "h.avg_pts_opp_1"))
         .alias("h"))

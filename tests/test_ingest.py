@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from courtside.plans import ingest
 from courtside.sources import responses as R
 from courtside.sources.schemas import API_RESPONSES, PLAYER_BOX_SCORES, TEAM_GAME_LOG
-from courtside.sources.tables import read_table
+from courtside.sources.tables import Warehouse, read_table
 
 LOG_HEADERS = [f.name.upper() for f in TEAM_GAME_LOG.fields]
 
@@ -72,9 +72,9 @@ def test_refresh_game_logs_twice_changes_nothing(spark, sf001, scratch):
     a = first.collect()
     second = ingest.refresh_game_logs(spark, sf001, warehouse=scratch).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, second), key=str)
-    games = spark.read.parquet(f"{scratch}/games.parquet")
+    games = Warehouse(spark, scratch).read("games")
     assert games.count() > 0
-    q = spark.read.parquet(f"{scratch}/quarantine_{R.GAME_LOGS}.parquet")
+    q = Warehouse(spark, scratch).read(f"quarantine_{R.GAME_LOGS}")
     assert set(q.columns) >= {"response_id", "reason"}
 
 
@@ -118,11 +118,11 @@ def test_seasons_to_fetch(spark, stored, year, want):
 def test_box_score_load_resumes_without_repeats(spark, sf001, scratch):
     first = ingest.refresh_box_scores(spark, sf001, warehouse=scratch)
     n_first = first.count()
-    total = spark.read.parquet(f"{scratch}/player_box_scores.parquet").count()
+    total = Warehouse(spark, scratch, sf001).read("player_box_scores").count()
     assert total == read_table(spark, sf001, "player_box_scores").count() + n_first
     second = ingest.refresh_box_scores(spark, sf001, warehouse=scratch)
     assert second.count() == 0
-    assert spark.read.parquet(f"{scratch}/player_box_scores.parquet").count() == total
+    assert Warehouse(spark, scratch, sf001).read("player_box_scores").count() == total
 
 
 def test_backfill_includes_resumable_rows(spark, sf001, scratch):

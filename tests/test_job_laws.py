@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import features as feats
 from courtside.plans import games, ingest, modeling, players, pricing
-from courtside.sources.tables import read_table
+from courtside.sources.tables import Warehouse, read_table
 
 
 def test_ratings_solve_the_rating_equations(spark, sf01):
@@ -84,14 +84,14 @@ def test_dedupe_counts_every_stored_row(spark, sf001, scratch):
     rep = players.dedupe_box_scores(spark, sf001, warehouse=scratch)
     total = read_table(spark, sf001, "player_box_scores").count()
     assert rep.agg(F.sum("copies")).first()[0] == total
-    assert spark.read.parquet(f"{scratch}/player_box_scores.parquet").count() == rep.count()
+    assert Warehouse(spark, scratch).read("player_box_scores").count() == rep.count()
 
 
 def test_purge_removes_bad_games_everywhere(spark, sf01, scratch):
     rep = players.purge_negative_minute_games(spark, sf01, warehouse=scratch)
     bad = [r.game_id for r in rep.collect()]
-    box = spark.read.parquet(f"{scratch}/player_box_scores.parquet")
-    log = spark.read.parquet(f"{scratch}/team_game_log.parquet")
+    box = Warehouse(spark, scratch).read("player_box_scores")
+    log = Warehouse(spark, scratch).read("team_game_log")
     assert box.where(F.col("game_id").isin(bad)).count() == 0
     assert log.where(F.col("game_id").isin(bad)).count() == 0
     assert box.count() + rep.agg(F.sum("box_rows_removed")).first()[0] == \
