@@ -40,6 +40,8 @@ def spread(df: DataFrame) -> DataFrame:
     has cores; then the rows are spread by key. A scan that is already wide
     is left as it is, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
