@@ -53,7 +53,7 @@ def needs_split(log: DataFrame, strategy: str = "auto") -> bool:
     if strategy in ("split", "direct"):
         return strategy == "split"
     done = finished_games(log)
-    return largest_group(done, ["team_id", "season_id"]) > HOT_KEY_ROWS
+    return largest_group(done, ["team_id", "season_id"], HOT_KEY_ROWS) > HOT_KEY_ROWS
 
 
 def home_rows(log: DataFrame) -> DataFrame:

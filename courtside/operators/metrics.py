@@ -1,10 +1,14 @@
 """Classification metrics for home-win scores, computed on the cluster.
 
-Counts, accuracy, precision, recall, F1 and log loss come from one grouped
-aggregation. The exact ROC AUC never gathers the scores in one task: scores
-are counted per distinct value, spread over quantile buckets, and the number
-of negatives below each score is a prefix sum within its bucket plus the
-bucket's offset from a small table of bucket totals.
+Every metric is computed from one table of counts: positives and negatives
+per group and distinct score, built in a single pass over the scored rows
+(with map-side partial aggregation) and checkpointed, so the scored input is
+evaluated once however many metrics are derived. Counts, accuracy,
+precision, recall, F1 and log loss are sums over that table. The exact ROC
+AUC never gathers the scores in one task: the distinct scores are spread over
+quantile buckets, and the number of negatives below each score is a prefix
+sum within its bucket plus the bucket's offset from a small table of bucket
+totals.
 """
 
 from __future__ import annotations
@@ -26,21 +30,33 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion(df: DataFrame, label: str, p: str, groups: Sequence[str] = ()) -> DataFrame:
+def score_counts(df: DataFrame, label: str, p: str, groups: Sequence[str] = (),
+                 materialise: bool = True) -> DataFrame:
+    """Positives (_pos) and negatives (_neg) per group and distinct score (_s)."""
+    counts = (df.where(F.col(p).isNotNull() & F.col(label).isNotNull())
+              .groupBy(*groups, F.col(p).alias("_s"))
+              .agg(F.count_if(F.col(label) == 1).alias("_pos"),
+                   F.count_if(F.col(label) != 1).alias("_neg")))
+    return counts.checkpoint(eager=True) if materialise else counts
+
+
+def confusion_from_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group: n, tp, fp, fn, tn and the summed clipped cross-entropy."""
-    y = F.col(label)
-    pred = predicted_class(F.col(p))
-    q = F.least(F.greatest(F.col(p), F.lit(EPS)), F.lit(1 - EPS))
-    ce = -(y * F.log(q) + (F.lit(1) - y) * F.log(F.lit(1.0) - q))
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((pred == 1) & (y == 1)).alias("tp"),
-        F.count_if((pred == 1) & (y == 0)).alias("fp"),
-        F.count_if((pred == 0) & (y == 1)).alias("fn"),
-        F.count_if((pred == 0) & (y == 0)).alias("tn"),
-        F.sum(ce).alias("ce_sum"),
-    ]
-    return df.groupBy(*groups).agg(*aggs)
+    s, pos, neg = F.col("_s"), F.col("_pos"), F.col("_neg")
+    q = F.least(F.greatest(s, F.lit(EPS)), F.lit(1 - EPS))
+    ce = -(pos * F.log(q) + neg * F.log(F.lit(1.0) - q))
+    hit = s > 0.5
+    return counts.groupBy(*groups).agg(
+        F.sum(pos + neg).cast("bigint").alias("n"),
+        F.sum(F.when(hit, pos).otherwise(0)).cast("bigint").alias("tp"),
+        F.sum(F.when(hit, neg).otherwise(0)).cast("bigint").alias("fp"),
+        F.sum(F.when(hit, 0).otherwise(pos)).cast("bigint").alias("fn"),
+        F.sum(F.when(hit, 0).otherwise(neg)).cast("bigint").alias("tn"),
+        F.sum(ce).alias("ce_sum"))
+
+
+def confusion(df: DataFrame, label: str, p: str, groups: Sequence[str] = ()) -> DataFrame:
+    return confusion_from_counts(score_counts(df, label, p, groups, materialise=False), groups)
 
 
 def rates(conf: DataFrame) -> DataFrame:
@@ -55,24 +71,27 @@ def rates(conf: DataFrame) -> DataFrame:
     })
 
 
-def exact_roc_auc(df: DataFrame, label: str, p: str, groups: Sequence[str] = (),
-                  buckets: int = 64) -> DataFrame:
-    """Exact ROC AUC per group, ties counting half; NULL when a class is absent.
+# Distinct (group, score) rows one task may order by itself.
+SINGLE_TASK_SCORES = 1_000_000
 
-    Output columns: the groups, n_pos, n_neg, roc_auc.
+
+def auc_from_counts(counts: DataFrame, groups: Sequence[str] = (), buckets: int = 64,
+                    single_task_rows: int = SINGLE_TASK_SCORES) -> DataFrame:
+    """Exact ROC AUC per group from the score-count table (see module notes).
+
+    When the table has at most ``single_task_rows`` rows, a plain window per
+    group orders the scores; otherwise they are split into quantile buckets.
     """
     groups = list(groups)
-    counts = (df.where(F.col(p).isNotNull() & F.col(label).isNotNull())
-              .groupBy(*groups, F.col(p).alias("_s"))
-              .agg(F.count_if(F.col(label) == 1).alias("_pos"),
-                   F.count_if(F.col(label) != 1).alias("_neg")))
+    if counts.count() <= single_task_rows:
+        return _auc_single_window(counts, groups)
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*groups).agg(
         F.percentile_approx("_s", fractions, 1000).alias("_bounds"))
     if groups:
-        counted = counts.join(bounds, groups, "left")
+        counted = counts.join(F.broadcast(bounds), groups, "left")
     else:
-        counted = counts.crossJoin(bounds)
+        counted = counts.crossJoin(F.broadcast(bounds))
     counted = counted.withColumn(
         "_b", F.size(F.filter("_bounds", lambda x: x < F.col("_s")))).drop("_bounds")
     per_bucket = counted.groupBy(*groups, "_b").agg(F.sum("_neg").alias("_bn"))
@@ -87,6 +106,11 @@ def exact_roc_auc(df: DataFrame, label: str, p: str, groups: Sequence[str] = (),
     summed = keyed.select(*groups, "_pos", "_neg", credit.alias("_c")) \
         .groupBy(*groups).agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
                               F.sum("_c").alias("_num"))
+    if not groups:
+        empty = counts.sparkSession.createDataFrame([(0, 0, 0.0)], "n_pos long, n_neg long, _num double")
+        summed = summed.unionByName(empty).agg(F.sum("n_pos").alias("n_pos"),
+                                               F.sum("n_neg").alias("n_neg"),
+                                               F.sum("_num").alias("_num"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg")))
     return summed.select(*groups,
@@ -95,6 +119,29 @@ def exact_roc_auc(df: DataFrame, label: str, p: str, groups: Sequence[str] = (),
                          auc.alias("roc_auc"))
 
 
+def _auc_single_window(counts: DataFrame, groups: list[str]) -> DataFrame:
+    below = F.coalesce(F.sum("_neg").over(Window.partitionBy(*groups).orderBy("_s").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    credit = F.col("_pos").cast("double") * (below + F.col("_neg") / F.lit(2.0))
+    summed = counts.select(*groups, "_pos", "_neg", credit.alias("_c")).groupBy(*groups).agg(
+        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum("_c").alias("_num"))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+                 F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg")))
+    return summed.select(*groups,
+                         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+                         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
+                         auc.alias("roc_auc"))
+
+
+def exact_roc_auc(df: DataFrame, label: str, p: str, groups: Sequence[str] = (),
+                  buckets: int = 64) -> DataFrame:
+    """Exact ROC AUC per group, ties counting half; NULL when a class is absent.
+
+    Output columns: the groups, n_pos, n_neg, roc_auc.
+    """
+    return auc_from_counts(score_counts(df, label, p, groups), groups, buckets)
+
+
 def binned_roc_auc(df: DataFrame, label: str, p: str, bins: int = 20000) -> DataFrame:
     """Approximate ROC AUC from a fixed number of equal-width score bins on [0, 1].
 
@@ -123,8 +170,9 @@ def classification_report(df: DataFrame, label: str, p: str,
                           groups: Sequence[str] = ()) -> DataFrame:
     """Counts, rates, log loss and exact AUC per group (fractions, not percent)."""
     groups = list(groups)
-    conf = rates(confusion(df, label, p, groups))
-    auc = exact_roc_auc(df, label, p, groups).select(*groups, "roc_auc")
+    counts = score_counts(df, label, p, groups)
+    conf = rates(confusion_from_counts(counts, groups))
+    auc = auc_from_counts(counts, groups).select(*groups, "roc_auc")
     if groups:
         return conf.join(auc, groups, "left")
     return conf.crossJoin(auc)

@@ -30,8 +30,16 @@ from courtside.functions.columns import clean_double
 HOT_KEY_ROWS = 2_000_000
 
 
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group of ``keys`` (one small aggregation job)."""
+def largest_group(df: DataFrame, keys: Sequence[str], bound: int | None = None) -> int:
+    """Row count of the largest group of ``keys`` (one small aggregation job).
+
+    With ``bound``, a table whose total row count is within it returns that
+    total without grouping: no group can be larger.
+    """
+    if bound is not None:
+        total = df.count()
+        if total <= bound:
+            return total
     row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).collect()[0]
     return int(row["m"] or 0)
 

@@ -112,7 +112,7 @@ def extended_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtside.operators.windows import HOT_KEY_ROWS, largest_group, running_means
     rows = features.finished_games(_log(spark, data_dir)).distinct()
     both = F.col("fgm").isNotNull() & F.col("fga").isNotNull()
-    split = largest_group(rows, ["team_id", "season_id"]) > HOT_KEY_ROWS
+    split = largest_group(rows, ["team_id", "season_id"], HOT_KEY_ROWS) > HOT_KEY_ROWS
     out = running_means(
         rows, ["team_id", "season_id"], "game_date", "game_id",
         {"avg_reb": F.col("reb"), "avg_ast": F.col("ast"), "avg_tov": F.col("tov"),

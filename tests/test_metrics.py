@@ -44,10 +44,13 @@ def test_exact_auc_matches_brute_force_with_ties(spark):
     groups = rng.integers(0, 3, 500)
     df = spark.createDataFrame([(int(g), int(y), float(p)) for g, y, p in zip(groups, ys, ps)],
                                "g int, y int, p double")
-    got = {r.g: r.roc_auc for r in metrics.exact_roc_auc(df, "y", "p", ["g"], buckets=7).collect()}
-    for g in range(3):
-        m = groups == g
-        assert got[g] == pytest.approx(_brute_auc(ys[m], ps[m]), abs=1e-12)
+    counts = metrics.score_counts(df, "y", "p", ["g"])
+    for limit in (0, 10_000):  # bucketed path, then the single-window path
+        got = {r.g: r.roc_auc for r in
+               metrics.auc_from_counts(counts, ["g"], buckets=7, single_task_rows=limit).collect()}
+        for g in range(3):
+            m = groups == g
+            assert got[g] == pytest.approx(_brute_auc(ys[m], ps[m]), abs=1e-12)
     binned = metrics.binned_roc_auc(df, "y", "p").first().roc_auc
     assert binned == pytest.approx(_brute_auc(ys, ps), abs=0.005)
 
