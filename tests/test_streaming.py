@@ -103,3 +103,43 @@ def test_box_score_stream_equals_batch_load(spark, sf01, scratch):
     got = jobs.read_box_scores(spark, sink)
     want = ingest.refresh_box_scores(spark, sf01, warehouse=f"{scratch}/wh")
     _same(got, want.select(*got.columns))
+
+
+def test_payload_error_stream_counts_every_row_once(spark, sf01, scratch):
+    from courtside.sources import responses as R
+    table = read_table(spark, sf01, "api_responses")
+    landing, files = _stage(spark, table, scratch, "resp", 5)
+    _land(files)
+    sink = f"{scratch}/errors"
+    q = jobs.start_payload_errors(stream_table(spark, landing, "api_responses", files_per_trigger=1),
+                                  sink, f"{scratch}/ckpt")
+    q.awaitTermination()
+    got = jobs.read_payload_errors(spark, sink)
+    c = R.classify(table)
+    want = c.groupBy("endpoint", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("reason").isNotNull()).alias("bad"))
+    _same(got.select("endpoint", "window_start", "total", "bad"), want)
+    assert got.agg(F.sum("total")).first()[0] == table.count()
+
+
+def test_price_request_stream_equals_batch_pricing(spark, sf001, scratch):
+    from courtside.operators.model import HomeWinModel
+    from courtside.plans import pricing
+    from courtside.plans.modeling import saved_model, train_and_evaluate
+    train_and_evaluate(spark, sf001, model_path=f"{scratch}/m")
+    model = saved_model(spark, sf001, f"{scratch}/m")
+    table = read_table(spark, sf001, "matchup_requests")
+    landing, files = _stage(spark, table, scratch, "req", 3)
+    _land(files)
+    q = jobs.start_price_requests(spark, stream_table(spark, landing, "matchup_requests",
+                                                      files_per_trigger=1),
+                                  feats.game_features(read_table(spark, sf001, "team_game_log")),
+                                  model, f"{scratch}/priced", f"{scratch}/ckpt")
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/priced")
+    want = pricing.price_matchups(spark, sf001, model_path=f"{scratch}/m").drop(
+        "team_name_1", "team_name_2", "odds_1", "odds_2").distinct()
+    assert got.count() == table.select("request_id").distinct().count()
+    from tests.oracle import assert_same
+    assert_same([tuple(r) for r in got.select(*want.columns).collect()],
+                [tuple(r) for r in want.collect()], places=9)
