@@ -113,23 +113,28 @@ def _direct(df, keys, date_col, id_col, values, include_current, extra_counts, t
 
 
 def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "position",
-                      partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order_cols`` order without a single-partition window.
-
-    Rows are range-partitioned on the order, numbered within each range, and
-    shifted by the row counts of the earlier ranges (a table with one row per
-    range, so it is small whatever the input size).
+                      partitions: int | None = None,
+                      partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1..n in ``order_cols`` order (within ``partition_cols`` groups)
+    without sending a whole group to one task.
+
+    Rows are range-partitioned on (groups, order), numbered within each range
+    and group, and shifted by the row counts of the same group in earlier
+    ranges. The offsets table has one row per (range, group) present, so a
+    group as large as the whole table is spread over all ranges.
     """
     spark = df.sparkSession
+    keys = list(partition_cols)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order_cols).withColumn(
+    ranged = df.repartitionByRange(partitions, *keys, *order_cols).withColumn(
         "_part", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part").orderBy(*order_cols)))
-    sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    out = local.join(F.broadcast(offsets), "_part")
+        Window.partitionBy("_part", *keys).orderBy(*order_cols)))
+    sizes = local.groupBy("_part", *keys).agg(F.max("_local").alias("_size"))
+    offsets = sizes.select("_part", *keys, F.coalesce(F.sum("_size").over(
+        Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    cond = [local["_part"] == offsets["_part"]] + [local[k].eqNullSafe(offsets[k]) for k in keys]
+    out = local.join(offsets, cond, "inner").drop(offsets["_part"], *[offsets[k] for k in keys])
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")) \
         .drop("_part", "_local", "_offset")

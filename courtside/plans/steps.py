@@ -7,7 +7,7 @@ itself. Every function takes (spark, data_dir) and works on the whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import season_label, season_start_of_id
@@ -36,9 +36,13 @@ def scan_table(spark: SparkSession, data_dir: str, name: str = "team_game_log",
 
 
 def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team list (id and full name) with the number of teams on every row."""
+    """The team list (id and full name) with the number of teams on every row.
+
+    The count is a one-row aggregate joined to every row (a broadcast of one row).
+    """
     teams = read_table(spark, data_dir, "team_directory").select("team_id", "full_name")
-    return teams.withColumn("teams", F.count(F.lit(1)).over(Window.partitionBy()))
+    total = teams.agg(F.count(F.lit(1)).alias("teams"))
+    return teams.crossJoin(F.broadcast(total))
 
 
 def _classified(spark, data_dir):
@@ -241,10 +245,15 @@ def away_avg_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's rows numbered by season, date and game id (row order is not kept)."""
-    w = Window.partitionBy("team_id").orderBy("season_id", "game_date", "game_id")
-    return _log(spark, data_dir).select("team_id", "season_id", "game_date", "game_id",
-                                        F.row_number().over(w).alias("position"))
+    """Each team's rows numbered by season, date and game id (row order is not kept).
+
+    Numbered with range partitioning, so a team with a large share of all
+    games is spread over many tasks.
+    """
+    from courtside.operators.windows import global_row_number
+    rows = _log(spark, data_dir).select("team_id", "season_id", "game_date", "game_id")
+    return global_row_number(rows, ["season_id", "game_date", "game_id"],
+                             partition_cols=["team_id"])
 
 
 def latest_home_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,11 @@ def test_expected_value_goldens(spark, p, o1, o2, ev1, ev2):
     assert r.w == pytest.approx(100 * p)
     assert r.e1 == pytest.approx(ev1, abs=1e-9)
     assert r.e2 == pytest.approx(ev2, abs=1e-9)
+
+
+def test_grouped_row_number_matches_window(spark):
+    df = spark.range(0, 2000).select((F.col("id") % 3).alias("g"),
+                                     (F.col("id") * 7919 % 2000).alias("k"))
+    got = global_row_number(df, ["k"], partitions=6, partition_cols=["g"])
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
