@@ -112,7 +112,7 @@ def gradients(params: Sequence[np.ndarray], x: np.ndarray, y: np.ndarray,
             h = a
     p = 1.0 / (1.0 + np.exp(-h[:, 0]))
     delta = ((p - y) / len(y))[:, None]
-    grads: list[np.ndarray] = [None] * len(params)  # type: ignore[list-item]
+    grads: list[np.ndarray] = [np.empty(0) for _ in params]
     for i in reversed(range(n_layers)):
         grads[2 * i] = acts[i].T @ delta
         grads[2 * i + 1] = delta.sum(axis=0)
