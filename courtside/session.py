@@ -28,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "courtside",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # streaming state (seen request ids, latest quote per key) grows with the number
+        # of keys; RocksDB keeps it off the JVM heap and checkpoints it incrementally
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
