@@ -144,3 +144,20 @@ def test_refresh_all_data_rerun_adds_nothing(spark, sf001, scratch):
     assert set(first) == {"team_game_log", "games", "team_seasons", "player_box_scores"}
     for t in first:
         assert first[t].rows == again[t].rows
+
+
+def test_refresh_all_data_finishes_after_a_stop(spark, sf001, scratch):
+    from courtside.plans.common import warehouse_for
+    clean = {r.table_name: r.rows for r in
+             ingest.refresh_all_data(spark, sf001, warehouse=f"{scratch}/clean").collect()}
+    # a run that stopped after its first step: sizes recorded, game logs done
+    wh = warehouse_for(spark, sf001, f"{scratch}/stopped")
+    sizes = [(t, wh.read(t).count() if (t != "games" or wh.exists(t)) else 0)
+             for t in ingest.TABLES]
+    wh.replace("_refresh_sizes_before", spark.createDataFrame(sizes, "table_name string, rows bigint"))
+    ingest._refresh_game_logs(wh, 2027)
+    wh.replace("_refresh_done_game_logs", spark.createDataFrame([("game_logs",)], "step string"))
+    resumed = {r.table_name: r for r in
+               ingest.refresh_all_data(spark, sf001, warehouse=f"{scratch}/stopped").collect()}
+    assert {t: r.rows for t, r in resumed.items()} == clean
+    assert resumed["games"].added == resumed["games"].rows
