@@ -13,23 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_forms(games: DataFrame) -> DataFrame:
-    """Newest form per (team name, venue) from one pass over the games.
-
-    Each game row yields a home record (team_name_1) and an away record
-    (team_name_2); one grouped ``max_by`` keeps the newest record of each name
-    at each venue. Home and away lookups below both read this one aggregate.
-    """
+def _venue_records(games: DataFrame) -> DataFrame:
+    """Two records per game row: the home name's view and the away name's view."""
     home = F.struct(F.col("team_name_1").alias("team_name"), F.lit("home").alias("venue"),
                     F.col("avg_pts_1").alias("a"), F.col("avg_pts_opp_1").alias("o"),
                     "game_date", "game_id")
     away = F.struct(F.col("team_name_2").alias("team_name"), F.lit("away").alias("venue"),
                     F.col("avg_pts_2").alias("a"), F.col("avg_pts_opp_2").alias("o"),
                     "game_date", "game_id")
-    rec = games.select(F.inline(F.array(home, away))).where(F.col("team_name").isNotNull())
-    order = F.struct("game_date", "game_id", "a", "o")
-    best = F.max_by(F.struct("a", "o", F.col("game_date").alias("d")), order).alias("b")
-    return rec.groupBy("team_name", "venue").agg(best).select(
+    return games.select(F.inline(F.array(home, away))).where(F.col("team_name").isNotNull())
+
+
+def _order():
+    return F.struct("game_date", "game_id", "a", "o")
+
+
+def _value():
+    return F.struct("a", "o", F.col("game_date").alias("d"))
+
+
+def latest_forms(games: DataFrame) -> DataFrame:
+    """Newest form per (team name, venue) from one pass over the games.
+
+    Each game row yields a home record (team_name_1) and an away record
+    (team_name_2); one grouped ``max_by`` keeps the newest record of each name
+    at each venue.
+    """
+    best = F.max_by(_value(), _order()).alias("b")
+    return _venue_records(games).groupBy("team_name", "venue").agg(best).select(
         "team_name", "venue", F.col("b.a").alias("avg_pts"), F.col("b.o").alias("avg_pts_opp"),
         F.col("b.d").alias("game_date"))
 
@@ -50,11 +61,20 @@ def away_form(games: DataFrame) -> DataFrame:
 
 
 def team_latest_form(games: DataFrame) -> DataFrame:
-    """One row per name seen at either venue with its newest home and away form."""
-    forms = latest_forms(games)
-    return (_venue(forms, "home").join(_venue(forms, "away"), "team_name", "full_outer")
-            .select("team_name", "home_avg_pts", "home_avg_pts_opp", "home_date",
-                    "away_avg_pts", "away_avg_pts_opp", "away_date"))
+    """One row per name seen at either venue with its newest home and away form.
+
+    A single aggregation: the home pick orders only home records (the order
+    is NULL for away records, and ``max_by`` skips NULL orders), the away pick
+    only away records.
+    """
+    venue = F.col("venue")
+    home = F.max_by(_value(), F.when(venue == "home", _order())).alias("h")
+    away = F.max_by(_value(), F.when(venue == "away", _order())).alias("w")
+    out = _venue_records(games).groupBy("team_name").agg(home, away)
+    return out.select("team_name", F.col("h.a").alias("home_avg_pts"),
+                      F.col("h.o").alias("home_avg_pts_opp"), F.col("h.d").alias("home_date"),
+                      F.col("w.a").alias("away_avg_pts"), F.col("w.o").alias("away_avg_pts_opp"),
+                      F.col("w.d").alias("away_date"))
 
 
 # Largest form table (names x venues) that is broadcast to the request side.
