@@ -15,6 +15,7 @@ from courtside.llm.contamination import find_overlap, hit_words, is_contaminated
 from courtside.llm.mixing import count_words, plan_mix
 from courtside.llm.near_duplicates import mark_near_duplicates
 from courtside.llm.quality import fit_quality, score_quality
+from courtside.llm.repeated_passages import cut_repeats
 from courtside.llm.sharding import shuffle_to_shards
 from courtside.llm.token_files import read_token_files, word_encoder, write_token_files
 from courtside.llm.url_reputation import judge_urls, symbol_junk
@@ -68,6 +69,13 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 100 bytes from before, and what is left of it."""
+    docs = cut_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def uniform_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document lands when all are shuffled into 16 shards of equal row counts."""
     placed = shuffle_to_shards(read_table(spark, sf_dir, "documents"), 16)
