@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.common import stored
 from courtside.llm.suffix_array import repeats_earlier
-from courtside.llm.text import EXACT, SLICE_BYTES, RangeHash, text_slices
+from courtside.llm.text import EXACT, SLICE_BYTES, RangeHash, text_slices, whole_groups
 
 LENGTH, GRAM = 100, 16
 _PLACE = np.uint64((1 << 31) - 1)
@@ -91,25 +91,9 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += len(bounds) - 1
 
 
-def _whole_names(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
-    """Tables of at least so many bytes, from rows sorted by ``name``, that cut no name apart."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= least_bytes:
-            table = pa.Table.from_batches(held)
-            names = table["name"].to_numpy()
-            cut = len(names) - int(np.argmax(names[::-1] != names[-1])) if names[0] != names[-1] else 0
-            if cut:
-                yield table.slice(0, cut)
-                held = table.slice(cut).combine_chunks().to_batches()
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark runs whose text occurs before; drop those that are alone with their name."""
-    for table in _whole_names(batches, 1 << 20):
+    for table in whole_groups(batches, "name", 1 << 20):
         name, content, doc, start, windows, again = (table[c].to_numpy() for c in _RUN_ARROW.names)
         order = np.lexsort((start, doc, content, name, again))
         name, content, doc, start, windows, again = (
@@ -124,7 +108,7 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows that begin earlier in another run of their name, as runs."""
-    for table in _whole_names(batches, SLICE_BYTES):
+    for table in whole_groups(batches, "name", SLICE_BYTES):
         windows = table["windows"].to_numpy().astype(np.int64)
         data = np.frombuffer(b"".join(table["piece"].to_pylist()), np.uint8)
         piece = np.cumsum(windows + LENGTH - 1) - windows - LENGTH + 1

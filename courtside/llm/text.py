@@ -108,3 +108,20 @@ def token_bounds(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> t
     at = np.flatnonzero(edge)
     keep = kind[at[:-1]] != 0
     return at[:-1][keep], at[1:][keep]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least_bytes: int) -> Iterator[pa.Table]:
+    """Tables of at least so many bytes, from rows sorted by ``key``, that cut no group of one key apart."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.nbytes for b in held) >= least_bytes:
+            table = pa.Table.from_batches(held)
+            keys = table[key].to_numpy()
+            last = int(np.argmax(keys[::-1] != keys[-1]))  # rows of the last key, or 0 if there is one key
+            if last:
+                yield table.slice(0, len(keys) - last)
+                held = table.slice(len(keys) - last).combine_chunks().to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
