@@ -19,8 +19,10 @@ _PADDED = BLOCK + 60
 
 def _widths(numbers: np.ndarray) -> np.ndarray:
     """Bits that each number takes."""
-    high = np.frexp((numbers >> np.uint64(32)).astype(np.float64))[1]
     low = np.frexp((numbers & np.uint64(0xFFFFFFFF)).astype(np.float64))[1]
+    if not len(numbers) or numbers.max() >> np.uint64(32) == 0:
+        return low.astype(np.uint8)
+    high = np.frexp((numbers >> np.uint64(32)).astype(np.float64))[1]
     return np.where(high > 0, high + 32, low).astype(np.uint8)
 
 
@@ -33,7 +35,8 @@ def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded[:, :BLOCK] = filled.reshape(blocks, BLOCK)
 
     # the first selector whose width is enough for the numbers from each place on
-    width = _widths(padded.ravel()).reshape(padded.shape)
+    width = np.zeros((blocks, _PADDED), np.uint8)
+    width[:, :BLOCK] = _widths(filled).reshape(blocks, BLOCK)
     choice = np.full((blocks, BLOCK), _ESCAPE, np.uint8)
     widest, covered = width, 1
     for selector in reversed(_SELECTORS):

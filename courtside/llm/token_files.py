@@ -2,7 +2,7 @@
 
 Documents are put in ascending order of their ids, encoded by a tokenizer of the ``tokenizers``
 library, closed with an end id, and packed by Simple-8b (see ``simple8b``). A file is a Parquet file
-with a row for each run of documents of about 2 MB of text:
+with a row for each run of documents of about 1 MB of text:
 
     part, run        place of the row in the corpus: by part, then run
     start            ids of the same part before this row
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,14 +29,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm import simple8b
-from courtside.llm.text import EXACT, FOLDED, SPACED, RangeHash, byte_class, text_slices
+from courtside.llm.text import EXACT, FOLDED, SLICE_BYTES, SPACED, RangeHash, byte_class, text_slices
 
 _FILE = ("part int, run int, start long, doc_ids array<long>, counts array<long>, "
          "words binary, blocks binary, escapes binary")
 _LETTERS = byte_class((0x41, 0x5A), (0x61, 0x7A))
 _MARKS = byte_class((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 #: Words whose ids a Python worker remembers, at about 200 bytes each.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 400_000
+
+#: Letters below this one have a one-letter lower case and nothing to compose.
+_PLAIN_BELOW = "\u0100"
+#: How byte-level tokenizers write bytes: printable ones as themselves, the others from 256 on in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 Encoder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -62,13 +69,15 @@ def text_encoder(path: str) -> Encoder:
 
 
 def word_encoder(path: str) -> Encoder:
-    """Encode each distinct word once, for tokenizers that drop white space and letter case.
+    """Encode each distinct word once, for byte-level tokenizers that drop white space and letter case.
 
     Such a tokenizer never joins what white space parts, nor a letter and the punctuation after it,
     so a text's ids are those of its words in a row. Texts in which special tokens may occur keep
-    their words whole, as these tokens hold letters and punctuation.
+    their words whole, as these tokens hold letters and punctuation. Words of common Latin letters alone
+    go straight to the tokenizer's model, since nothing before it would cut or compose them.
     """
     tokenizer = _load(path)
+    model = tokenizer.model
     places: dict[int, int] = {}
     ids, counts = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64)
     starts = np.zeros(1 << 18, np.int64)
@@ -76,7 +85,11 @@ def word_encoder(path: str) -> Encoder:
 
     def remember(keys: list[int], words: list[str]) -> None:
         nonlocal ids, counts, starts, used
-        flat, sizes = _flat([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        plain = [w.isalpha() and max(w) < _PLAIN_BELOW for w in words]
+        others = iter(tokenizer.encode_batch_fast([w for w, p in zip(words, plain, strict=True) if not p],
+                                                  add_special_tokens=False))
+        flat, sizes = _flat([[t.id for t in model.tokenize(w.lower().encode().decode("latin-1").translate(_BYTE_SYMBOLS))] if p else next(others).ids
+                             for w, p in zip(words, plain, strict=True)])
         while used + len(flat) > len(ids):
             ids = np.concatenate([ids, np.zeros_like(ids)])
         while len(places) + len(keys) > len(counts):
@@ -105,13 +118,15 @@ def word_encoder(path: str) -> Encoder:
         first, last = at[:-1][keep], at[1:][keep]
         codes, distinct = pd.factorize(RangeHash((EXACT if special else FOLDED)[data])(first, last))
         keys = (distinct ^ np.uint64(special)).tolist()
-        missing = [i for i, k in enumerate(keys) if k not in places]
-        if missing:
+        word = np.fromiter(map(places.get, keys, repeat(-1)), np.int64, len(keys))
+        missing = np.flatnonzero(word < 0)
+        if len(missing):
+            word[missing] = len(places) + np.arange(len(missing))
             sample = np.zeros(len(keys), np.int64)
             sample[codes[::-1]] = np.arange(len(codes))[::-1]
             raw = data.tobytes()
-            remember([keys[i] for i in missing], [raw[first[j]:last[j]].decode() for j in sample[missing].tolist()])
-        word = np.fromiter(map(places.__getitem__, keys), np.int64, len(keys))[codes]
+            remember([keys[i] for i in missing.tolist()], [raw[first[j]:last[j]].decode() for j in sample[missing].tolist()])
+        word = word[codes]
         sizes = counts[word]
         ends = np.cumsum(sizes)
         flat = ids[np.repeat(starts[word] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
@@ -135,7 +150,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         part, run, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             row = 0
-            for data, bounds in text_slices(batch.column(1)):
+            for data, bounds in text_slices(batch.column(1), SLICE_BYTES // 2):
                 ids, counts = _encoders[encoder, tokenizer](data, bounds)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 packed = simple8b.pack(ids.astype(np.uint64))
