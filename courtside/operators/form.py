@@ -77,22 +77,15 @@ def team_latest_form(games: DataFrame) -> DataFrame:
                       F.col("w.d").alias("away_date"))
 
 
-# Largest form table (names x venues) that is broadcast to the request side.
-BROADCAST_FORM_ROWS = 2_000_000
-
-
 def attach_features(requests: DataFrame, games: DataFrame,
                     home_name: str = "team_name_1", away_name: str = "team_name_2") -> DataFrame:
     """Add the four model features to each request row by exact name match.
 
     Unmatched names leave their two features NULL; every request row is kept,
     repeats included. The form table (one row per name and venue) is computed
-    once and checkpointed; it is broadcast only when its row count is under
-    ``BROADCAST_FORM_ROWS``, else both lookups are shuffle joins.
+    once and checkpointed; adaptive execution picks each join by its size.
     """
     forms = latest_forms(games).checkpoint(eager=True)
-    if forms.count() <= BROADCAST_FORM_ROWS:
-        forms = F.broadcast(forms)
     home = _venue(forms, "home").select(
         F.col("team_name").alias("_h"), F.col("home_avg_pts").alias("avg_pts_1"),
         F.col("home_avg_pts_opp").alias("avg_pts_opp_1"))

@@ -50,7 +50,7 @@ def game_log_quality_report(log: DataFrame) -> DataFrame:
         "plus_minus", "pts",
         F.count(F.lit(1)).over(g).alias("_n"),
         F.size(F.collect_set("team_id").over(g)).alias("_t"),
-        F.sum("pts").over(g).alias("_sum"))
+        F.when(F.count("pts").over(g) == 2, F.sum("pts").over(g)).alias("_sum"))
     own_margin = F.col("pts") - (F.col("_sum") - F.col("pts"))
     mismatch = with_opp.where((F.col("_n") == 2) & (F.col("_t") == 2)).agg(F.count_if(
         F.col("plus_minus").isNotNull() & ~F.isnan("plus_minus") & own_margin.isNotNull()

@@ -40,7 +40,7 @@ def _components(n: int, edges: np.ndarray) -> np.ndarray:
     return np.array([find(i) for i in range(n)])
 
 
-def solve_season(pairs: pd.DataFrame, tol: float = 1e-6, max_iter: int = 10000) -> pd.DataFrame:
+def solve_season(pairs: pd.DataFrame, tol: float = 1e-6, max_iter: int = 1_000_000) -> pd.DataFrame:
     """Ratings of one season from (team_id, opponent_id, games, margin_sum) rows."""
     season = pairs["season_id"].iloc[0]
     teams = np.unique(np.concatenate([pairs["team_id"].to_numpy(), pairs["opponent_id"].to_numpy()]))
@@ -73,6 +73,8 @@ def solve_season(pairs: pd.DataFrame, tol: float = 1e-6, max_iter: int = 10000)
         rating = new
         if moved <= tol * 0.01:
             break
+    else:
+        raise RuntimeError(f"ratings of season {season} still move by {moved} after {max_iter} rounds")
     keep = played
     return pd.DataFrame({
         "season_id": season, "team_id": teams[keep].astype("int64"),
@@ -81,7 +83,7 @@ def solve_season(pairs: pd.DataFrame, tol: float = 1e-6, max_iter: int = 10000)
 
 
 def opponent_adjusted_ratings(spark: SparkSession, games: DataFrame, tol: float = 1e-6,
-                              max_iter: int = 10000) -> DataFrame:
+                              max_iter: int = 1_000_000) -> DataFrame:
     rec = side_records(games.where(F.col("plus_minus_1").isNotNull()))
     margin = F.col("pts_for") - F.col("pts_against")
     pairs = (rec.where(F.col("team_id").isNotNull() & F.col("opponent_id").isNotNull())

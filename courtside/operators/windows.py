@@ -127,7 +127,7 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "pos
     keys = list(partition_cols)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, *keys, *order_cols).withColumn(
-        "_part", F.spark_partition_id())
+        "_part", F.spark_partition_id()).checkpoint()  # sampled ranges differ from run to run
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_part", *keys).orderBy(*order_cols)))
     sizes = local.groupBy("_part", *keys).agg(F.max("_local").alias("_size"))

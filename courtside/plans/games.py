@@ -135,7 +135,7 @@ def approx_points_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, tol: float = 1e-6,
-                              max_iter: int = 500) -> DataFrame:
+                              max_iter: int = 1_000_000) -> DataFrame:
     """Season ratings that adjust mean margin for opponent strength (iterative solve)."""
     from courtside.operators import ratings
     return ratings.opponent_adjusted_ratings(spark, _games(spark, data_dir), tol, max_iter)

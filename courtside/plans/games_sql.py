@@ -164,7 +164,7 @@ UNION ALL SELECT 'plus_minus_nan', count(*) FILTER (WHERE isnan(plus_minus)) FRO
 UNION ALL SELECT 'plus_minus_mismatch', count(*) FILTER (WHERE l.plus_minus IS NOT NULL
   AND NOT isnan(l.plus_minus) AND l.pts - (g.s - l.pts) IS NOT NULL
   AND l.plus_minus <> l.pts - (g.s - l.pts))
-  FROM team_game_log l JOIN per_game g ON l.game_id = g.game_id WHERE g.n = 2 AND g.t = 2
+  FROM team_game_log l JOIN per_game g ON l.game_id = g.game_id WHERE g.n = 2 AND g.t = 2 AND g.np = 2
 UNION ALL SELECT 'equal_points', count(*) FILTER (WHERE t = 2 AND np = n AND lo = hi) FROM per_game
 UNION ALL SELECT 'before_2010', count(*) FILTER (WHERE game_date < DATE '2010-01-01')
   FROM team_game_log"""

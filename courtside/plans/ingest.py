@@ -147,7 +147,7 @@ def box_rows_for(games: DataFrame, classified: DataFrame) -> DataFrame:
     answered = games.join(answers.drop("game_date") if "game_date" in answers.columns else answers,
                           "game_id", "inner")
     return R.explode_rows(answered, PLAYER_BOX_SCORES,
-                          {"game_id": F.col("game_id"), "game_date": F.col("game_date")})
+                          {"game_id": F.col("game_id"), "game_date": F.col("game_date")}, strict=True)
 
 
 def _load_box_scores(wh: Warehouse, backfill: bool) -> DataFrame:
@@ -202,7 +202,7 @@ def merge_box_scores(spark: SparkSession, data_dir: str, warehouse: str | None =
     stored_dates = box.groupBy("game_id").agg(F.min("game_date").alias("game_date"))
     sourced = answers.join(stored_dates, "game_id", "left")
     fresh = R.explode_rows(sourced, PLAYER_BOX_SCORES,
-                           {"game_id": F.col("game_id"), "game_date": F.col("game_date")})
+                           {"game_id": F.col("game_id"), "game_date": F.col("game_date")}, strict=True)
     kept = box.join(answers.select("game_id"), "game_id", "left_anti")
     merged = conform(kept.unionByName(fresh), PLAYER_BOX_SCORES)
     return wh.replace("player_box_scores", merged)
@@ -232,17 +232,20 @@ def refresh_all_data(spark: SparkSession, data_dir: str, warehouse: str | None =
                      as_of_year: int = 2027) -> DataFrame:
     """Reload game logs and features, then team seasons, then box scores; report sizes.
 
-    Each finished step leaves a marker in the warehouse; a rerun with the
-    same warehouse after a stop skips finished steps and so appends no row
-    twice. Row counts before the first step are recorded once, with it.
+    Each finished step of a run leaves a marker in the warehouse; after a stop,
+    the next call with the same warehouse finishes that run, skips its finished
+    steps and so appends no row twice. Row counts before the first step are
+    recorded once, with it. A finished run is closed, and the next call starts anew.
     """
     wh = warehouse_for(spark, data_dir, warehouse)
-    before_name = "_refresh_sizes_before"
+    finished = "_refresh_runs_finished"
+    run = wh.read(finished).count() if wh.exists(finished) else 0
+    before_name = f"_refresh_{run}_sizes_before"
     if not wh.exists(before_name):
         sizes = [(t, wh.read(t).count() if (t != "games" or wh.exists(t)) else 0) for t in TABLES]
         wh.replace(before_name, spark.createDataFrame(sizes, "table_name string, rows bigint"))
     for step in STEPS:
-        marker = f"_refresh_done_{step}"
+        marker = f"_refresh_{run}_done_{step}"
         if wh.exists(marker):
             continue
         if step == "game_logs":
@@ -255,5 +258,6 @@ def refresh_all_data(spark: SparkSession, data_dir: str, warehouse: str | None =
     after = spark.createDataFrame([(t, wh.read(t).count()) for t in TABLES],
                                   "table_name string, rows bigint")
     before = wh.read(before_name).withColumnRenamed("rows", "_before")
+    wh.replace(finished, spark.range(run + 1).toDF("run"))
     return after.join(before, "table_name", "left").select(
         "table_name", "rows", (F.col("rows") - F.coalesce("_before", F.lit(0))).alias("added"))

@@ -19,7 +19,7 @@ from courtside.sources import responses as R
 from courtside.sources.schemas import PLAYER_BOX_SCORES, TEAM_GAME_LOG, TEAM_SEASONS
 from courtside.sources.tables import read_table, read_table_or_empty
 
-MODEL_COLUMNS = ["team_id_1", *feats.FEATURES, "result_1"]
+MODEL_COLUMNS = [*feats.FEATURES, "result_1"]
 
 
 def _log(spark, data_dir):

@@ -29,16 +29,21 @@ def new_version() -> str:
 
 
 def write_marker(spark: SparkSession, path: str, payload: dict) -> bool:
-    """Create ``path`` holding ``payload``; False if it already exists."""
+    """Create ``path`` holding ``payload``; False if it already exists.
+
+    The content is written under a hidden name first, so a marker is never seen half written.
+    """
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         return False
-    out = fs.create(hpath, False)
+    folder, _, name = path.rpartition("/")
+    _, hidden = _fs(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(json.dumps(payload).encode()))
     finally:
         out.close()
-    return True
+    return bool(fs.rename(hidden, hpath))
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
@@ -56,13 +61,13 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
 
 
 def list_markers(spark: SparkSession, folder: str) -> list[tuple[str, dict]]:
-    """(name, payload) of every marker in ``folder``, sorted by name."""
+    """(name, payload) of every marker in ``folder``, sorted by name; empty files are no markers."""
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-    return [(n, read_marker(spark, f"{folder}/{n}") or {}) for n in names
-            if not n.startswith(".")]
+    found = [(n, read_marker(spark, f"{folder}/{n}")) for n in names if not n.startswith(".")]
+    return [(n, payload) for n, payload in found if payload]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -58,22 +58,24 @@ def classify(responses: DataFrame) -> DataFrame:
     the rows parse into their JSON text, so no value is rounded here.
     """
     body = F.col("body")
-    first = F.from_json(body, _RESULT_SETS)["resultSets"][0]
+    first = F.get(F.from_json(body, _RESULT_SETS, {"allowSingleQuotes": "false"})["resultSets"], F.lit(0))
+    # the parser stops after the first value, so what follows it, like an error page, is looked for here
+    ends = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
     with_set = spread(responses).withColumn("_first", first)
     has_set = (F.col("_first").isNotNull() & F.col("_first.headers").isNotNull()
                & F.col("_first.rowSet").isNotNull())
     # usable bodies are decided by the one typed parse; only the rest are
     # parsed again to tell text that is not JSON from JSON without a result set
-    reason = (F.when(has_set, F.lit(None).cast("string"))
+    reason = (F.when(has_set & ends, F.lit(None).cast("string"))
               .when(body.isNull(), F.lit("null_body"))
-              .when(F.trim(body) == "", F.lit("empty"))
-              .when(F.try_parse_json(body).isNull(), F.lit("not_json"))
+              .when(F.trim(body, F.lit(" \t\r\n")) == "", F.lit("empty"))
+              .when(has_set | F.try_parse_json(body).isNull(), F.lit("not_json"))
               .otherwise(F.lit("no_result_set")))
     return (with_set.withColumn("reason", reason)
             .withColumn("headers", F.when(F.col("reason").isNull(),
                                           F.transform("_first.headers", lambda h: F.upper(h))))
             .withColumn("rows", F.when(F.col("reason").isNull(), F.col("_first.rowSet")))
-            .drop("_first"))
+            .drop("_first", "body"))
 
 
 def classify_once(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
@@ -128,13 +130,21 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
 
 
 def explode_rows(responses: DataFrame, schema: T.StructType, overrides: dict[str, Column],
-                 keep: list[str] = ()) -> DataFrame:
+                 keep: list[str] = (), strict: bool = False) -> DataFrame:
     """One output row per rowSet entry, typed to ``schema``.
 
+    With ``strict``, a header that is no column of ``schema`` fails the job.
+
     ``overrides`` give columns taken from the request rather than the payload;
     columns the payload lacks are NULL. ``keep`` carries request columns along.
     """
     wanted = [f for f in schema.fields if f.name not in overrides]
+    if strict:
+        known = F.array(*(F.lit(HEADER_ALIASES.get(f.name, f.name).upper()) for f in schema.fields))
+        unknown = F.array_except("headers", known)
+        message = F.concat(F.lit("unknown columns: "), F.array_join(unknown, ", "))
+        responses = responses.withColumn("rows", F.when(F.size(unknown) > 0, F.raise_error(message))
+                                         .otherwise(F.col("rows")))
     # header positions are looked up once per response, not once per row
     positions = [F.array_position(F.col("headers"), HEADER_ALIASES.get(f.name, f.name).upper())
                  .cast("int").alias(f"_p_{f.name}") for f in wanted]

@@ -154,10 +154,62 @@ def test_refresh_all_data_finishes_after_a_stop(spark, sf001, scratch):
     wh = warehouse_for(spark, sf001, f"{scratch}/stopped")
     sizes = [(t, wh.read(t).count() if (t != "games" or wh.exists(t)) else 0)
              for t in ingest.TABLES]
-    wh.replace("_refresh_sizes_before", spark.createDataFrame(sizes, "table_name string, rows bigint"))
+    wh.replace("_refresh_0_sizes_before", spark.createDataFrame(sizes, "table_name string, rows bigint"))
     ingest._refresh_game_logs(wh, 2027)
-    wh.replace("_refresh_done_game_logs", spark.createDataFrame([("game_logs",)], "step string"))
+    wh.replace("_refresh_0_done_game_logs", spark.createDataFrame([("game_logs",)], "step string"))
     resumed = {r.table_name: r for r in
                ingest.refresh_all_data(spark, sf001, warehouse=f"{scratch}/stopped").collect()}
     assert {t: r.rows for t, r in resumed.items()} == clean
     assert resumed["games"].added == resumed["games"].rows
+
+
+# responses made up for the tests, some of them broken on purpose
+GOOD = '{"resultSets": [{"name": "R", "headers": ["GP"], "rowSet": [["1"]]}]}'
+BROKEN = {GOOD + "<html></html>": "not_json", GOOD.replace('"', "'"): "not_json", "\n \n": "empty", '{"resultSets": []}': "no_result_set",
+          "[1]": "no_result_set", GOOD + "\n": None, GOOD: None}
+
+
+def _landed(spark, data_dir, rows):
+    schema = spark.read.parquet(f"{data_dir}/api_responses.parquet").schema
+    empty = {f.name: None for f in schema.fields}
+    when = datetime.datetime(2027, 1, 9)
+    return spark.createDataFrame([tuple({**empty, "response_id": i, "fetched_at": when, "status": 200, **r}.values())
+                                  for i, r in enumerate(rows, 900_000)], schema)
+
+
+def _with_responses(spark, data_dir, folder, more):
+    """A copy of the data folder in which further responses have landed."""
+    for name in ("team_game_log", "player_box_scores", "team_seasons", "team_directory", "api_responses"):
+        table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        if name == "api_responses":
+            table = table.unionByName(more)
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_broken_bodies_are_named_and_loads_go_on(spark, sf001, scratch):
+    bodies = _landed(spark, sf001, [{"endpoint": R.GAME_LOGS, "team_id": 1, "body": b} for b in BROKEN])
+    got = [r.reason for r in R.classify(bodies).orderBy("response_id").collect()]
+    assert got == list(BROKEN.values())
+    landed = _with_responses(spark, sf001, f"{scratch}/data", bodies.where("body NOT LIKE '%GP%'"))
+    loaded = ingest.refresh_game_logs(spark, landed, warehouse=f"{scratch}/a").count()
+    assert loaded == ingest.refresh_game_logs(spark, sf001, warehouse=f"{scratch}/b").count()
+
+
+def test_refresh_all_data_sees_new_responses(spark, sf001, scratch):
+    before = {r.table_name: r.rows for r in ingest.refresh_all_data(spark, sf001, warehouse=f"{scratch}/w").collect()}
+    headers = ["TEAM_ID", "GAME_ID", "GAME_DATE", "MATCHUP", "SEASON_ID", "WL", "PTS"]
+    row = [999, "0022600999999", "2027-01-05", "AAA vs. BBB", "22026", "W", 100]
+    new = _landed(spark, sf001, [{"endpoint": R.GAME_LOGS, "team_id": 999, "body": _body([row], headers)}])
+    landed = _with_responses(spark, sf001, f"{scratch}/data", new)
+    after = {r.table_name: r for r in ingest.refresh_all_data(spark, landed, warehouse=f"{scratch}/w").collect()}
+    assert after["team_game_log"].rows == before["team_game_log"] + 1
+    assert after["team_game_log"].added == 1
+
+
+def test_empty_marker_is_no_version(spark, sf001, scratch):
+    from courtside.sources.tables import Warehouse
+    wh = Warehouse(spark, scratch)
+    wh.replace("numbers", spark.range(3))
+    open(f"{scratch}/numbers/_commits/99999999999999999999-stopped", "w").close()  # as left by a stopped writer
+    assert wh.read("numbers", spark.range(1).schema).count() == 3
