@@ -71,25 +71,19 @@ def rates(conf: DataFrame) -> DataFrame:
     })
 
 
-# Distinct (group, score) rows one task may order by itself.
-SINGLE_TASK_SCORES = 1_000_000
-
-
-def auc_from_counts(counts: DataFrame, groups: Sequence[str] = (), buckets: int = 64,
-                    single_task_rows: int = SINGLE_TASK_SCORES) -> DataFrame:
+def auc_from_counts(counts: DataFrame, groups: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC per group from the score-count table (see module notes).
 
-    When the table has at most ``single_task_rows`` rows, a plain window per
-    group orders the scores; otherwise they are split into quantile buckets.
+    A group's scores are split into ``buckets`` ranges, by default as many as the session has
+    shuffle partitions.
     """
     groups = list(groups)
-    if counts.count() <= single_task_rows:
-        return _auc_single_window(counts, groups)
+    buckets = buckets or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*groups).agg(
-        F.percentile_approx("_s", fractions, 1000).alias("_bounds"))
+        F.percentile_approx("_s", fractions or [0.5], 100 * buckets).alias("_bounds"))
     if groups:
-        counted = counts.join(F.broadcast(bounds), groups, "left")
+        counted = counts.join(bounds, groups, "left")
     else:
         counted = counts.crossJoin(F.broadcast(bounds))
     counted = counted.withColumn(
@@ -119,22 +113,8 @@ def auc_from_counts(counts: DataFrame, groups: Sequence[str] = (), buckets: int
                          auc.alias("roc_auc"))
 
 
-def _auc_single_window(counts: DataFrame, groups: list[str]) -> DataFrame:
-    below = F.coalesce(F.sum("_neg").over(Window.partitionBy(*groups).orderBy("_s").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    credit = F.col("_pos").cast("double") * (below + F.col("_neg") / F.lit(2.0))
-    summed = counts.select(*groups, "_pos", "_neg", credit.alias("_c")).groupBy(*groups).agg(
-        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum("_c").alias("_num"))
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                 F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg")))
-    return summed.select(*groups,
-                         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
-                         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
-                         auc.alias("roc_auc"))
-
-
 def exact_roc_auc(df: DataFrame, label: str, p: str, groups: Sequence[str] = (),
-                  buckets: int = 64) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC per group, ties counting half; NULL when a class is absent.
 
     Output columns: the groups, n_pos, n_neg, roc_auc.

@@ -111,7 +111,9 @@ def _refresh_team_seasons(wh: Warehouse, as_of_year: int) -> DataFrame:
 
 def game_dates(log: DataFrame) -> DataFrame:
     """Distinct paired games with their earliest date."""
-    return feats.game_features(log).groupBy("game_id").agg(F.min("game_date").alias("game_date"))
+    away = feats.away_rows(log).select("game_id")
+    return (feats.home_rows(log).select("game_id", "game_date").join(away, "game_id", "left_semi")
+            .groupBy("game_id").agg(F.min("game_date").alias("game_date")))
 
 
 def pending_games(games: DataFrame, box: DataFrame, backfill: bool = False) -> DataFrame:

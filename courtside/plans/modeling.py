@@ -81,10 +81,10 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, model_path: str | Non
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> HomeWinModel:
-    """Load the saved model; a data folder without one gets it trained and saved once."""
+    """The model that ``train_and_evaluate`` saved; an error says so where there is none."""
     path = model_path or default_model_path(spark, data_dir)
     if HomeWinModel.latest(spark, path) is None:
-        train_and_evaluate(spark, data_dir, path)
+        raise FileNotFoundError(f"no saved model in {path}; run train_and_evaluate first")
     return HomeWinModel.load(spark, path)
 
 

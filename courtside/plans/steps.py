@@ -85,7 +85,7 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The box-score table, created empty with its fixed schema when absent."""
     wh = warehouse_for(spark, data_dir, warehouse)
-    if not wh.exists("player_box_scores") and wh.seed is None:
+    if not wh.has("player_box_scores"):
         wh.replace("player_box_scores", spark.createDataFrame([], PLAYER_BOX_SCORES))
     return wh.read("player_box_scores")
 
@@ -97,13 +97,15 @@ def replace_table(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 
 def append_by_name(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Append the parsed rows of every usable box-score response by column name.
+    """Append, by column name, the box-score rows of all games that have none stored.
 
-    Columns the table lacks make the append fail; missing ones become NULL.
-    Returns the table after the append.
+    A game's rows are those of its latest usable response, dated by the game. Columns the table
+    lacks make the append fail; missing ones become NULL. Returns the table after the append.
     """
     wh = warehouse_for(spark, data_dir, warehouse)
-    rows = ingest_box_scores(spark, data_dir).drop("response_id").checkpoint(eager=True)
+    absent = ingest.pending_games(ingest.game_dates(wh.read("team_game_log")), wh.read("player_box_scores"),
+                                  backfill=True)
+    rows = ingest.box_rows_for(absent, _classified(spark, data_dir)).checkpoint(eager=True)
     wh.append("player_box_scores", rows, PLAYER_BOX_SCORES)
     return wh.read("player_box_scores")
 
@@ -331,7 +333,7 @@ def expected_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report(spark, data_dir):
     from courtside.plans.modeling import LABEL, stand_in_rows
-    return metrics.classification_report(stand_in_rows(games_of(spark, data_dir)), LABEL, "p")
+    return metrics.rates(metrics.confusion(stand_in_rows(games_of(spark, data_dir)), LABEL, "p"))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

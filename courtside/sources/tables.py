@@ -95,6 +95,11 @@ class Warehouse:
         full, appends = self._state(name)
         return full is not None or bool(appends)
 
+    def has(self, name: str) -> bool:
+        """Whether the table exists here or among the tables as delivered."""
+        return self.exists(name) or (self.seed is not None
+                                     and path_exists(self.spark, table_path(self.seed, name)))
+
     def _data(self, name: str, version: str) -> str:
         return f"{self.path(name)}/data/{version}"
 

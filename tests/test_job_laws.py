@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators import features as feats
-from courtside.plans import games, ingest, modeling, players, pricing
+from courtside.operators.network import TrainConfig
+from courtside.plans import games, ingest, modeling, players, pricing, steps
 from courtside.sources.tables import Warehouse, read_table
 
 
@@ -64,6 +65,9 @@ def test_split_is_stable_and_near_share(spark, sf01):
 
 
 def test_price_matchups_nulls_and_formula(spark, sf001, scratch):
+    with pytest.raises(FileNotFoundError):
+        pricing.price_matchups(spark, sf001, model_path=f"{scratch}/m")
+    modeling.train_and_evaluate(spark, sf001, f"{scratch}/m", TrainConfig(epochs=1))
     out = pricing.price_matchups(spark, sf001, model_path=f"{scratch}/m").collect()
     requests = read_table(spark, sf001, "matchup_requests").count()
     assert len(out) == requests
@@ -107,3 +111,32 @@ def test_refresh_team_seasons_replaces_latest_season(spark, sf01, scratch):
     plan = ingest.season_refresh_plan(spark, sf01).select("team_id", "season")
     fetched = new.where(F.col("season") >= latest).select("team_id", "season").distinct()
     assert fetched.exceptAll(plan).count() == 0
+
+
+def test_backtest_fits_on_earlier_seasons_only(spark, sf01, monkeypatch):
+    fitted, real = [], pricing.fit_model
+
+    def spy(spark, games, cfg):
+        fitted.append(games.agg(F.max("_start")).first()[0])
+        return real(spark, games, cfg)
+
+    monkeypatch.setattr(pricing, "fit_model", spy)
+    out = pricing.backtest_value_bets(spark, sf01, TrainConfig(epochs=1)).collect()
+    starts = sorted({int(r.season_id[1:]) for r in out})
+    assert len(fitted) == len(starts) and all(last < start for last, start in zip(fitted, starts, strict=True))
+    assert all(0 <= r.wins <= r.bets <= r.quotes for r in out)
+
+
+def test_absent_box_score_table_is_created_empty(spark, tmp_path):
+    made = steps.ensure_table(spark, str(tmp_path / "data"), warehouse=str(tmp_path / "lake"))
+    assert made.count() == 0 and "turnover" in made.columns
+    assert Warehouse(spark, str(tmp_path / "lake")).exists("player_box_scores")
+
+
+def test_appended_box_rows_are_dated_and_not_doubled(spark, sf01, scratch):
+    stored = read_table(spark, sf01, "player_box_scores")
+    once = steps.append_by_name(spark, sf01, warehouse=scratch)
+    new = once.join(stored.select("game_id").distinct(), "game_id", "left_anti")
+    assert new.count() == once.count() - stored.count() > 0
+    assert new.where("game_date IS NULL").count() == 0
+    assert steps.append_by_name(spark, sf01, warehouse=scratch).count() == once.count()

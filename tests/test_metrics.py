@@ -45,9 +45,8 @@ def test_exact_auc_matches_brute_force_with_ties(spark):
     df = spark.createDataFrame([(int(g), int(y), float(p)) for g, y, p in zip(groups, ys, ps)],
                                "g int, y int, p double")
     counts = metrics.score_counts(df, "y", "p", ["g"])
-    for limit in (0, 10_000):  # bucketed path, then the single-window path
-        got = {r.g: r.roc_auc for r in
-               metrics.auc_from_counts(counts, ["g"], buckets=7, single_task_rows=limit).collect()}
+    for buckets in (1, 7, None):
+        got = {r.g: r.roc_auc for r in metrics.auc_from_counts(counts, ["g"], buckets).collect()}
         for g in range(3):
             m = groups == g
             assert got[g] == pytest.approx(_brute_auc(ys[m], ps[m]), abs=1e-12)
