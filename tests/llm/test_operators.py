@@ -114,6 +114,25 @@ def test_shards_are_equal_and_hold_every_row_once(docs, empty):
     assert shuffle_to_shards(empty, 5).count() == 0
 
 
+def test_rows_keep_their_places_when_tables_are_split_otherwise(spark, docs):
+    many = docs.union(docs)
+    placed, mixed = shuffle_to_shards(many, 5), plan_mix(many.withColumn("size", count_words("text")))
+    takes = sorted((r.doc_id, r.taken) for r in mixed.select("doc_id", "taken").collect())
+    names = ["spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"]
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "1000b")
+        rows = placed.collect()
+        again = sorted((r.doc_id, r.taken) for r in mixed.select("doc_id", "taken").collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.doc_id for r in rows) == sorted(2 * list(range(18)))
+    assert sorted(sum(r.shard == k for r in rows) for k in range(5)) == [7, 7, 7, 7, 8]
+    assert again == takes
+
+
 def test_mix_reaches_its_targets(docs, empty):
     sized = docs.withColumn("size", count_words("text"))
     rows = plan_mix(sized, task_rows=2).collect()
