@@ -2,13 +2,16 @@
 
 Every window of ``WINDOW`` bytes is ranked by its information content: the bits it takes to code its
 bytes, each given the one before it, with the byte-pair frequencies of the whole corpus. The windows
-that outrank all windows near them are the text's features. They go in order into a chain of Bloom
+that outrank all windows near them are the text's features. A short text has few such windows or none,
+so all its windows of the lengths in ``SHORT`` are features too, and an edit leaves some of them. The
+ranges of sizes overlap, so that texts of nearly equal size have windows of one length in common.
+The features of each length go in order into a chain of Bloom
 filters, and a new filter is begun every ``FEATURES`` features. Two fingerprints are compared by how
 many set bits the best matching filters share beyond chance.
 
 Defined results: equal texts have equal fingerprints under one set of costs. A null or empty text has
-the empty fingerprint, which is like another empty one (1.0) and nothing else (0.0). A text shorter
-than a window is one feature. Columns are added under the names given; rows are independent.
+the empty fingerprint, which is like another empty one (1.0) and nothing else (0.0). A text of one
+or two bytes is one feature. Columns are added under the names given; rows are independent.
 """
 
 from __future__ import annotations
@@ -20,9 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.text import EXACT, RangeHash, text_slices
+from courtside.llm.text import EXACT, SLICE_BYTES, RangeHash, text_slices
 
 WINDOW, NEAR, FEATURES, BITS, HASHES = 64, 32, 160, 2048, 5
+#: Length of the windows, and least and greatest size in bytes of the texts that have them.
+SHORT = ((3, 3, 31), (8, 12, 511))
+#: For each text: the chosen windows, the whole of a tiny text, and each kind of short windows.
+CHAINS = 2 + len(SHORT)
 
 
 def byte_costs(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -53,10 +60,21 @@ def _highest(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def _features(data: np.ndarray, bounds: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the features of all texts, in order."""
+def _all_windows(bounds: np.ndarray, length: int, least: int, most: int) -> np.ndarray:
+    """Starts of all windows of the texts that have from ``least`` to ``most`` bytes."""
     sizes = np.diff(bounds)
-    short = np.flatnonzero((sizes > 0) & (sizes < WINDOW))
+    texts = np.flatnonzero((sizes >= least) & (sizes <= most))
+    counts = sizes[texts] - length + 1
+    return np.repeat(bounds[texts] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _features(data: np.ndarray, bounds: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the features of all texts, and the number of the first one of each chain.
+
+    A text has a chain for each length of windows; the chains are in order of texts.
+    """
+    sizes = np.diff(bounds)
+    tiny = np.flatnonzero((sizes > 0) & (sizes < SHORT[0][1]))
     starts = np.zeros(0, np.int64)
     if len(data) >= WINDOW:
         paid = np.zeros(len(data) + 1, np.int64)
@@ -70,28 +88,33 @@ def _features(data: np.ndarray, bounds: np.ndarray, costs: np.ndarray) -> tuple[
         around = _highest(np.concatenate([edge, rank, edge]), NEAR)
         before, after = around[:len(rank)], around[NEAR + 1:NEAR + 1 + len(rank)]
         starts = np.flatnonzero((rank > before) & (rank >= after) & (rank >= 0))
-    ends = np.concatenate([starts + WINDOW, bounds[short + 1]])
-    starts = np.concatenate([starts, bounds[short]])
-    order = np.argsort(starts, kind="stable")
-    return starts[order], ends[order]
+    found = [(starts, starts + WINDOW), (bounds[tiny], bounds[tiny + 1])]
+    for length, least, most in SHORT:
+        at = _all_windows(bounds, length, least, most)
+        found.append((at, at + length))
+    starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+    kind = np.repeat(np.arange(CHAINS), [len(at) for at, _ in found])
+    chain = (np.searchsorted(bounds, starts, side="right") - 1) * CHAINS + kind
+    order = np.argsort(chain, kind="stable")
+    return starts[order], ends[order], np.searchsorted(chain[order], np.arange(len(sizes) * CHAINS + 1))
 
 
 def fingerprint(text: Column | str, costs: np.ndarray) -> Column:
     """The fingerprint of a text, as hexadecimal digits."""
     def digest(texts: pa.Array) -> pa.Array:
         out = []
-        for data, bounds in text_slices(texts):
-            starts, ends = _features(data, bounds, costs)
+        for data, bounds in text_slices(texts, SLICE_BYTES // 2):
+            starts, ends, first = _features(data, bounds, costs)
             hashes = RangeHash(EXACT[data])(starts, ends)
-            first = np.searchsorted(starts, bounds)
             filters = np.concatenate([[0], np.cumsum(-(-np.diff(first) // FEATURES))])
-            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+            owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
             row = filters[owner] + (np.arange(len(starts)) - first[owner]) // FEATURES
             bits = np.zeros((filters[-1], BITS), bool)
             for i in range(HASHES):
                 bits[row, ((hashes >> np.uint64(11 * i)) % np.uint64(BITS)).astype(np.int64)] = True
             packed, width = np.packbits(bits, axis=1).tobytes().hex(), BITS // 4
-            out += [packed[a * width:b * width] for a, b in zip(filters[:-1], filters[1:], strict=True)]
+            edges = filters[::CHAINS]
+            out += [packed[a * width:b * width] for a, b in zip(edges[:-1], edges[1:], strict=True)]
         return pa.array(out, pa.string())
 
     column = F.col(text) if isinstance(text, str) else text

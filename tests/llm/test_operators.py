@@ -235,6 +235,14 @@ def test_fingerprints_tell_edits_from_other_texts(spark, docs, empty):
     assert empty.select(fingerprint("text", byte_costs(empty))).count() == 0
 
 
+def test_fingerprints_of_short_texts_outlast_an_edit(spark, docs):
+    costs, text, other = byte_costs(docs), prose(200, 73), prose(200, 74)
+    pairs = [(text[:n], text[:n - n // 4] + end[:n // 4]) for n in range(4, 600) for end in (other, "")]
+    frame = spark.createDataFrame([*pairs, (text[:80], other[:80])], "a string, b string").coalesce(1)
+    near = [r[0] for r in frame.select(likeness(fingerprint("a", costs), fingerprint("b", costs))).collect()]
+    assert min(near[:-1]) > 0.1 > near[-1]
+
+
 def test_simple8b_round_trip():
     draw = np.random.default_rng(3)
     wide = draw.integers(0, 2**63, 3000).astype(np.uint64) * np.uint64(2) >> draw.integers(0, 64, 3000).astype(np.uint64)
