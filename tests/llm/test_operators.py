@@ -180,6 +180,19 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert mark_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_without_ids_or_with_repeated_ones(spark):
+    one, two, three = prose(300, 80), prose(300, 81), prose(300, 82)
+    rows = [(5, one), (None, one), (None, two), (None, two), (None, edited(two, 290)), (None, None), (None, ""),
+            (7, three), (7, one), (7, prose(300, 83)), (7, three)]
+    got = mark_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    groups = [({one}, 5), ({two, edited(two, 290)}, None), ({three}, 7), ({prose(300, 83)}, 7)]
+    for texts, name in groups:
+        group = [r for r in got if r.text in texts]
+        assert sum(r.kept for r in group) == 1 and {r.component_id for r in group} == {name}
+    assert all(r.kept for r in got if not r.text)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(90, 80)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
