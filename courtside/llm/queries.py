@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.common import read_table
 from courtside.llm.contamination import find_overlap, hit_words, is_contaminated
+from courtside.llm.exact_duplicates import mark_copies, single_spaced
 from courtside.llm.mixing import count_words, plan_mix
 from courtside.llm.near_duplicates import mark_near_duplicates
 from courtside.llm.quality import fit_quality, score_quality
@@ -94,3 +95,10 @@ def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(read_table(spark, sf_dir, "documents"), folder, tokenizer, END_ID, encoder=word_encoder)
     return read_token_files(spark, folder, with_ids=False)
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents whose texts are equal but for white space, and the one kept of each group."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    marked = mark_copies(docs.withColumn("text_sha256", F.sha2(single_spaced("text"), 256)))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
