@@ -28,19 +28,19 @@ def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def sums_before(df: DataFrame, group: str, place: str, amount: str, buckets: str, name: str) -> DataFrame:
+def sums_before(df: DataFrame, group: str, place: str, amount: str, buckets: str, name: str, *ties: str) -> DataFrame:
     """``df`` with ``name``: the sum of ``amount`` over the earlier rows of the same ``group``.
 
-    Rows are ordered by ``place``, a random number in (0, 1). ``buckets`` tells into how many
-    ranges of ``place`` a group is cut, so that a large group is summed by many tasks; the table of
-    sums by range, which is broadcast, has one row for each range. ``group`` must not be null.
+    Rows are ordered by ``place``, a random number in (0, 1), and then by ``ties``. ``buckets`` tells into
+    how many ranges of ``place`` a group is cut, so that a large group is summed by many tasks; the table
+    of sums by range has one row for each range. ``group`` must not be null.
     ``df`` is read twice and has to give the same rows each time.
     """
     df = df.withColumn("_bucket", F.floor(F.col(place) * F.col(buckets)))
     by_range = Window.partitionBy(group).orderBy("_bucket")
     ranges = (df.groupBy(group, "_bucket").agg(F.sum(amount).alias("_sum"))
               .select(group, "_bucket", (F.sum("_sum").over(by_range) - F.col("_sum")).alias("_start")))
-    inside = Window.partitionBy(group, "_bucket").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(group, "_bucket").orderBy(place, *ties).rowsBetween(Window.unboundedPreceding, 0)
     return (df.withColumn("_inside", F.sum(amount).over(inside) - F.col(amount))
-            .join(F.broadcast(ranges), [group, "_bucket"])
+            .join(ranges, [group, "_bucket"])
             .withColumn(name, F.col("_start") + F.col("_inside")).drop("_bucket", "_start", "_inside"))

@@ -21,7 +21,7 @@ from courtside.llm.near_duplicates import mark_near_duplicates
 from courtside.llm.quality import fit_quality, score_quality
 from courtside.llm.repeated_passages import cut_repeats
 from courtside.llm.sharding import shuffle_to_shards
-from courtside.llm.suffix_array import suffix_array
+from courtside.llm.suffix_array import common_prefixes, suffix_array
 from courtside.llm.token_files import read_token_files, text_encoder, word_encoder, write_token_files
 from courtside.llm.url_reputation import judge_urls
 
@@ -153,10 +153,15 @@ def test_mix_reaches_its_targets(docs, empty):
     for s in names:
         mine = [r for r in rows if r.source == s]
         assert mine[0].source_size == sizes[s] and mine[0].target == pytest.approx(targets[s])
-        assert abs(sum(r.taken for r in mine) - targets[s]) <= 0.5
-    assert all(r.taken <= 2 * r.size for r in rows)
-    mixed = mix_documents(docs).withColumn("n", count_words("text"))
-    assert mixed.agg(F.sum("n")).first()[0] == sum(r.taken for r in rows)
+        assert abs(sum(r.taken for r in mine) - targets[s]) <= max(r.size for r in mine) / 2 + 0.5
+    assert all(r.taken in (0, r.size, 2 * r.size) for r in rows)
+    texts, mixed = texts_of(docs), mix_documents(docs, task_rows=2).collect()
+    assert all(r.text == texts[r.doc_id] and r.slot == "own" for r in mixed)  # whole texts, white space and all
+    taken = {}
+    for r in mixed:
+        taken[r.source] = taken.get(r.source, 0) + len(r.text.split())
+    assert all(abs(taken[s] - targets[s]) <= 3000 / 2 + 0.5 for s in names)
+    assert mix_documents(docs.union(docs)).count() > len(mixed)
     assert plan_mix(empty.withColumn("size", F.lit(0)).limit(0)).count() == 0
 
 
@@ -234,6 +239,25 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert cut_repeats(empty).count() == 0
 
 
+def test_one_of_repeated_rows_keeps_its_text(spark):
+    one, two = prose(120, 90), prose(120, 91)
+    for kind, ids in (("long", [3, 3, 1, None, None]), ("string", ["c", "c", "b", None, "d"])):
+        rows = list(zip(ids, [one, one, two, two, one + "!"], strict=True))
+        got = cut_repeats(spark.createDataFrame(rows, f"doc_id {kind}, text string").repartition(3)).collect()
+        kept = sorted((r.text, bytes(r.kept).decode()) for r in got)
+        assert kept == sorted([(one, one), (one, ""), (two, two), (two, ""), (one + "!", "!" if kind == "string" else "!")])
+        assert [bytes(r.kept).decode() for r in got if r.doc_id in (1, "b")] == [two]
+
+
+def test_common_prefixes_are_exact():
+    data = np.random.default_rng(4).integers(0, 2, 900).astype(np.uint8) * 255
+    data[300:600] = data[:300]
+    raw, order = data.tobytes(), suffix_array(data, 100)
+    shared = common_prefixes(data, order, 100)
+    for a, b in zip(order[:-1].tolist(), order[1:].tolist(), strict=True):
+        assert shared[b] == min(100, len(os.path.commonprefix([raw[a:], raw[b:]])))
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, docs, empty):
     costs = byte_costs(docs)
     text = prose(2000, 70)
