@@ -18,8 +18,9 @@ A passage in very many documents stays cheap: each task of step 1 first drops it
 one row for each task is exchanged. Step 2 sees every different run once.
 
 Defined results: texts are UTF-8 bytes, so a cut may split a character and ``kept`` is binary. A null
-or empty text has no windows. Ids should be unique; rows that share one lose the union of their
-spans. Columns that are added replace those of the same name. An empty table gives an empty one.
+or empty text has no windows. Ids may be of any type that can be sorted, and rows without one come last. Each row
+is a document of its own, so of repeated rows one keeps its text; which comes first among rows with one id is
+open. Columns that are added replace those of the same name. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from courtside.llm.common import stored
 from courtside.llm.suffix_array import repeats_earlier
@@ -122,10 +124,28 @@ def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                       np.diff(np.append(first, len(found)))], _SPAN_ARROW)
 
 
-def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc`` and ``spans``: where windows begin that occur before (``start``, ``windows``; bytes from 0)."""
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    texts = texts.where("doc IS NOT NULL")
+def in_order(docs: DataFrame, doc_id: str) -> DataFrame:
+    """``docs`` with ``_doc``, a whole number of each row's own, in order of ``doc_id``.
+
+    Whole-number ids that don't repeat are used as they are. Otherwise the rows are saved and numbered.
+    """
+    if isinstance(docs.schema[doc_id].dataType, IntegralType):
+        rows, ids = docs.agg(F.count("*"), F.count_distinct(F.col(doc_id))).first()
+        if rows == ids:
+            return docs.withColumn("_doc", F.col(doc_id).cast("long"))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = [F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("_row")]
+    order = (rows.select(*place).repartitionByRange("unnamed", "id", "_row").sortWithinPartitions("unnamed", "id", "_row")
+             .select("_row", F.monotonically_increasing_id().alias("_doc")))
+    return stored(rows.join(stored(order), "_row").select(*docs.columns, "_doc"))
+
+
+def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``doc`` and ``spans``: where windows begin that occur before (``start``, ``windows``; bytes from 0).
+
+    ``docs`` has a whole number ``_doc`` for each row that tells which comes before.
+    """
+    texts = docs.select(F.col("_doc").alias("doc"), F.col(text).cast("string").alias("text"))
     to = F.when(F.col("again"), F.xxhash64("doc", "start")).otherwise(F.col("name"))
     runs = stored(texts.mapInArrow(_all_runs, _RUN).repartition(to).sortWithinPartitions("name", "doc", "start")
                   .mapInArrow(_compare_runs, _RUN).drop("content"))
@@ -163,8 +183,9 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                         "n_spans": int((gone & ~np.append(False, gone[:-1])).sum()) if len(gone) else 0})
         return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    docs = docs.drop("kept", "n_removed", "n_spans")
-    found = find_repeats(docs, doc_id, text).withColumnsRenamed({"doc": "_doc", "spans": "_spans"})
+    columns = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
+    docs = in_order(docs.select(*columns), doc_id)
+    found = find_repeats(docs, text).withColumnsRenamed({"doc": "_doc", "spans": "_spans"})
     result = F.arrow_udf(cut, "struct<kept: binary, n_removed: long, n_spans: long>")
-    return (docs.join(found, F.col(doc_id) == F.col("_doc"), "left")
-            .withColumn("_cut", result(F.col(text).cast("string"), F.col("_spans"))).select(*docs.columns, "_cut.*"))
+    return (docs.join(found, "_doc", "left")
+            .withColumn("_cut", result(F.col(text).cast("string"), F.col("_spans"))).select(*columns, "_cut.*"))

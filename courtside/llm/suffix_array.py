@@ -83,20 +83,35 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return _induce(text, smaller, leftmost[np.argsort(names, kind="stable")])[1:]
 
 
+def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """For each suffix of ``order`` the number of bytes it shares with the one before it there, up to ``limit``.
+
+    The numbers are permuted to text order: that of suffix i is at i. Eight bytes are compared at a time.
+    """
+    eight = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(limit + 15, np.uint8)), 8)
+    words = np.ascontiguousarray(eight).view("<u8").ravel()
+    shared, one, other = np.zeros(len(data) + 1, np.int64), order[1:], order[:-1]
+    shared[one] = np.minimum(limit, len(data) - np.maximum(one, other))
+    for done in range(0, limit, 8):
+        differ = words[one + done] ^ words[other + done]
+        ended = np.flatnonzero(differ)
+        lowest = differ[ended] & (~differ[ended] + np.uint64(1))
+        first = (np.frexp(lowest.astype(np.float64))[1] - 1) // 8  # the first byte that differs
+        shared[one[ended]] = np.minimum(shared[one[ended]], done + first)
+        same = differ == 0
+        one, other = one[same], other[same]
+    return shared
+
+
 def repeats_earlier(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """For each start, whether the ``length`` bytes from there also begin at a smaller one of ``starts``."""
     wanted = np.zeros(len(data) + 1, bool)
     wanted[starts] = True
     order = suffix_array(data, length)
     order = order[wanted[order]]
-    # permuted common prefixes: for each suffix, in text order, whether it shares `length` bytes with
-    # the one before it in suffix order
-    windows = RangeHash(EXACT[data]).windows(length)
-    shares = np.zeros(len(data) + 1, bool)
-    shares[order[1:]] = windows[order[1:]] == windows[order[:-1]]
-    group = np.flatnonzero(~shares[order])
     out = np.zeros(len(data) + 1, bool)
     if len(order):
+        group = np.flatnonzero(common_prefixes(data, order, length)[order] < length)
         first = np.minimum.reduceat(order, group)
         out[order] = order != np.repeat(first, np.diff(np.append(group, len(order))))
     return out[starts]
