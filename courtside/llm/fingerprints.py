@@ -30,6 +30,8 @@ WINDOW, NEAR, FEATURES, BITS, HASHES = 64, 32, 160, 2048, 5
 SHORT = ((3, 3, 31), (8, 12, 511))
 #: For each text: the chosen windows, the whole of a tiny text, and each kind of short windows.
 CHAINS = 2 + len(SHORT)
+#: Rows that are compared at once.
+_ROWS_TOGETHER = 250
 
 
 def byte_costs(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -99,26 +101,27 @@ def _features(data: np.ndarray, bounds: np.ndarray, costs: np.ndarray) -> tuple[
     return starts[order], ends[order], np.searchsorted(chain[order], np.arange(len(sizes) * CHAINS + 1))
 
 
+def _fingerprints(texts: pa.Array, costs: np.ndarray) -> list[str]:
+    out = []
+    for data, bounds in text_slices(texts, SLICE_BYTES // 2):
+        starts, ends, first = _features(data, bounds, costs)
+        hashes = RangeHash(EXACT[data])(starts, ends)
+        filters = np.concatenate([[0], np.cumsum(-(-np.diff(first) // FEATURES))])
+        owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        row = filters[owner] + (np.arange(len(starts)) - first[owner]) // FEATURES
+        bits = np.zeros((filters[-1], BITS), bool)
+        for i in range(HASHES):
+            bits[row, ((hashes >> np.uint64(11 * i)) % np.uint64(BITS)).astype(np.int64)] = True
+        packed, width = np.packbits(bits, axis=1).tobytes().hex(), BITS // 4
+        edges = filters[::CHAINS]
+        out += [packed[a * width:b * width] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return out
+
+
 def fingerprint(text: Column | str, costs: np.ndarray) -> Column:
     """The fingerprint of a text, as hexadecimal digits."""
-    def digest(texts: pa.Array) -> pa.Array:
-        out = []
-        for data, bounds in text_slices(texts, SLICE_BYTES // 2):
-            starts, ends, first = _features(data, bounds, costs)
-            hashes = RangeHash(EXACT[data])(starts, ends)
-            filters = np.concatenate([[0], np.cumsum(-(-np.diff(first) // FEATURES))])
-            owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            row = filters[owner] + (np.arange(len(starts)) - first[owner]) // FEATURES
-            bits = np.zeros((filters[-1], BITS), bool)
-            for i in range(HASHES):
-                bits[row, ((hashes >> np.uint64(11 * i)) % np.uint64(BITS)).astype(np.int64)] = True
-            packed, width = np.packbits(bits, axis=1).tobytes().hex(), BITS // 4
-            edges = filters[::CHAINS]
-            out += [packed[a * width:b * width] for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        return pa.array(out, pa.string())
-
     column = F.col(text) if isinstance(text, str) else text
-    return F.arrow_udf(digest, "string")(column.cast("string"))
+    return F.arrow_udf(lambda texts: pa.array(_fingerprints(texts, costs), pa.string()), "string")(column.cast("string"))
 
 
 def _likeness(one: str, other: str) -> float:
@@ -144,3 +147,30 @@ def likeness(one: Column | str, other: Column | str) -> Column:
         pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
         return pa.array([0.0 if x is None or y is None else _likeness(x, y) for x, y in pairs], pa.float64())
     return F.arrow_udf(compare, "double")(one, other)
+
+
+def fingerprints_compared(text: Column | str, others: dict[str, Column | str], costs: np.ndarray) -> Column:
+    """The ``fingerprint`` of a text and, for each of ``others`` by name, its ``fingerprint`` and ``likeness``.
+
+    One Python step does it all, a few rows at a time, and a text that stands in several places there is
+    read once.
+    """
+    names = list(others)
+
+    def work(*columns: pa.Array) -> pa.Array:
+        out = []
+        for row in range(0, len(columns[0]), _ROWS_TOGETHER):
+            parts = [c.slice(row, _ROWS_TOGETHER).cast(pa.large_string()).fill_null("") for c in columns]
+            texts = pa.concat_arrays(parts).dictionary_encode()
+            found = _fingerprints(texts.dictionary, costs)
+            places = texts.indices.to_numpy().reshape(len(columns), -1).T.tolist()
+            for first, *rest in places:
+                out.append({"fingerprint": found[first]} | {name: {
+                    "fingerprint": found[k], "likeness": _likeness(found[first], found[k])}
+                    for name, k in zip(names, rest, strict=True)})
+        one = pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())])
+        return pa.array(out, pa.struct([("fingerprint", pa.string()), *((name, one) for name in names)]))
+
+    kind = ", ".join(["fingerprint: string", *(f"`{name}`: struct<fingerprint: string, likeness: double>" for name in names)])
+    columns = [F.col(c) if isinstance(c, str) else c for c in (text, *others.values())]
+    return F.arrow_udf(work, f"struct<{kind}>")(*(c.cast("string") for c in columns))
