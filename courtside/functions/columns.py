@@ -12,6 +12,15 @@ HOME_PATTERN = "vs."
 AWAY_MARK = "@"
 
 
+#: Characters that count as white space around a value.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def trimmed(text: Column) -> Column:
+    """``text`` without white space at either end; tabs and line ends count too."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def is_home(matchup: Column) -> Column:
     return matchup.rlike(HOME_PATTERN)
 
@@ -68,7 +77,7 @@ def minutes_form(min_text: Column) -> Column:
     'negative' for any of these with a leading minus, 'none' for NULL and
     'invalid' for anything else. SS must be two digits below 60.
     """
-    t = F.trim(min_text)
+    t = trimmed(min_text)
     body = F.regexp_replace(t, "^-", "")
     clock = body.rlike("^[0-9]+:[0-5][0-9]$")
     dec = body.rlike("^[0-9]+\\.000000:[0-5][0-9]$")
@@ -82,7 +91,7 @@ def minutes_form(min_text: Column) -> Column:
 
 def minutes_seconds(min_text: Column) -> Column:
     """Seconds played from the minutes text; NULL for negative, missing or bad text."""
-    t = F.trim(min_text)
+    t = trimmed(min_text)
     form = minutes_form(min_text)
     mins = F.regexp_extract(t, "^([0-9]+)", 1).try_cast("bigint")
     secs = F.regexp_extract(t, ":([0-5][0-9])$", 1).try_cast("bigint")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtside.operators import features
+from courtside.operators import features, names, schedule
 from courtside.plans.common import warehouse_for
+from courtside.sources.tables import read_table
 
 
 def game_features(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -21,7 +23,6 @@ def game_features(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game features whose means use only games before the one labelled."""
-    from courtside.sources.tables import read_table
     games = features.pregame_features(read_table(spark, data_dir, "team_game_log"))
     return games.select("game_id", "season_id", "game_date", "team_id_1", "team_id_2",
                         *features.FEATURES, "result_1", "result_2")
@@ -33,7 +34,6 @@ def _games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    from courtside.sources.tables import read_table
     return read_table(spark, data_dir, "team_game_log")
 
 
@@ -46,7 +46,6 @@ def team_latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four model features attached to every pricing request."""
     from courtside.operators import form
-    from courtside.sources.tables import read_table
     requests = read_table(spark, data_dir, "matchup_requests")
     return form.matchup_features(requests, _games(spark, data_dir))
 
@@ -93,21 +92,18 @@ def game_type_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtside.operators import quality
-    from courtside.sources.tables import read_table
     return quality.team_name_history(_log(spark, data_dir),
                                      read_table(spark, data_dir, "team_directory"))
 
 
 def dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtside.operators import quality
-    from courtside.sources.tables import read_table
     return quality.dashboard_reconciliation(read_table(spark, data_dir, "team_seasons"),
                                             _log(spark, data_dir))
 
 
 def extended_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season-to-date rebounds, assists, turnovers and shooting per team and game."""
-    from pyspark.sql import functions as F
 
     from courtside.operators.windows import HOT_KEY_ROWS, largest_group, running_means
     rows = features.finished_games(_log(spark, data_dir)).distinct()
@@ -126,7 +122,6 @@ def extended_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_points_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """10th, 50th and 90th percentile of team points per season (each a real value)."""
-    from pyspark.sql import functions as F
     rows = _log(spark, data_dir).where(F.col("pts").isNotNull() & F.col("wl").isNotNull())
     q = F.percentile_approx("pts", [0.1, 0.5, 0.9], accuracy)
     out = rows.groupBy("season_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -139,3 +134,17 @@ def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, tol: float = 1
     """Season ratings that adjust mean margin for opponent strength (iterative solve)."""
     from courtside.operators import ratings
     return ratings.opponent_adjusted_ratings(spark, _games(spark, data_dir), tol, max_iter)
+
+
+def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since each side's previous game, for every paired game."""
+    return schedule.rest_days(_log(spark, data_dir))
+
+
+def resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team behind every name in pricing requests and odds, or why there is none."""
+    requests = read_table(spark, data_dir, "matchup_requests")
+    quotes = read_table(spark, data_dir, "odds_lines")
+    used = requests.select(F.explode(F.array("team_name_1", "team_name_2")).alias("name")).union(
+        quotes.select(F.explode(F.array("home_team", "away_team"))))
+    return names.resolve_names(used, read_table(spark, data_dir, "team_directory"), _log(spark, data_dir))

@@ -181,7 +181,36 @@ w AS (SELECT team_id, season_id, game_id, game_date,
 SELECT team_id, season_id, game_id, game_date, games_to_date, avg_reb, avg_ast, avg_tov,
   CASE WHEN sa > 0 THEN sm / sa END AS fg_pct_to_date FROM w"""
 
+REST_DAYS_SQL = """WITH dates AS (SELECT game_id, min(game_date) AS game_date FROM team_game_log GROUP BY game_id),
+played AS (SELECT DISTINCT team_id, game_id, game_date FROM (SELECT team_id, game_id FROM team_game_log) JOIN dates USING (game_id)),
+rest AS (SELECT team_id, game_id, game_date, CAST(date_diff('day', lag(game_date) OVER (PARTITION BY team_id
+  ORDER BY game_date, game_id), game_date) AS INTEGER) AS days FROM played),
+done AS (SELECT * FROM team_game_log WHERE wl IS NOT NULL),
+pairs AS (SELECT DISTINCT h.game_id, h.team_id AS team_id_1, a.team_id AS team_id_2 FROM done h JOIN done a
+  ON h.game_id = a.game_id AND regexp_matches(h.matchup, 'vs.') AND contains(a.matchup, '@'))
+SELECT p.game_id, r1.game_date, team_id_1, team_id_2, r1.days AS rest_days_1, r2.days AS rest_days_2
+FROM pairs p JOIN rest r1 ON r1.game_id = p.game_id AND r1.team_id = team_id_1
+JOIN rest r2 ON r2.game_id = p.game_id AND r2.team_id = team_id_2"""
+
+RESOLVE_TEAM_NAMES_SQL = """WITH used AS (SELECT team_name_1 AS name FROM matchup_requests
+  UNION ALL SELECT team_name_2 FROM matchup_requests UNION ALL SELECT home_team FROM odds_lines
+  UNION ALL SELECT away_team FROM odds_lines),
+names AS (SELECT name, count(*) AS uses, lower(trim(name, E' \\t\\n\\r')) AS loose FROM used WHERE name IS NOT NULL GROUP BY name),
+full_names AS (SELECT team_id, full_name AS known FROM team_directory UNION SELECT team_id, team_name FROM team_game_log),
+short AS (SELECT team_id, abbreviation AS known FROM team_directory UNION SELECT team_id, team_abbreviation FROM team_game_log),
+met AS (SELECT name, 1 AS rule, team_id FROM names JOIN full_names ON name = known
+  UNION SELECT name, 2, team_id FROM names JOIN full_names ON loose = lower(trim(known))
+  UNION SELECT name, 3, team_id FROM names JOIN short ON loose = lower(trim(known))),
+first AS (SELECT name, rule, count(*) AS teams, min(team_id) AS team_id FROM met m
+  WHERE rule = (SELECT min(rule) FROM met WHERE name = m.name) GROUP BY name, rule)
+SELECT n.name, uses, CASE WHEN f.name IS NULL THEN 'none' WHEN teams > 1 THEN 'ambiguous' WHEN rule = 1 THEN 'exact'
+  WHEN rule = 2 THEN 'spelling' ELSE 'abbreviation' END AS match,
+  CASE WHEN teams = 1 THEN f.team_id END AS team_id, CASE WHEN teams = 1 THEN d.full_name END AS full_name
+FROM names n LEFT JOIN first f USING (name) LEFT JOIN team_directory d ON d.team_id = f.team_id"""
+
 REFERENCE_SQL = {
+    "rest_days": REST_DAYS_SQL,
+    "resolve_team_names": RESOLVE_TEAM_NAMES_SQL,
     "game_features": GAME_FEATURES_SQL,
     "pregame_features": PREGAME_FEATURES_SQL,
     "team_latest_form": TEAM_LATEST_FORM_SQL,

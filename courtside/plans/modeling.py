@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import is_validation, season_start_of_id, stand_in_score
+from courtside.functions.columns import game_type, is_validation, season_start_of_id, stand_in_score
 from courtside.operators import features as feats
-from courtside.operators import metrics
+from courtside.operators import metrics, player_form, players, quality, schedule
 from courtside.operators.model import HomeWinModel
 from courtside.operators.network import TrainConfig, train_network
 from courtside.operators.scaler import Scaler, fit_scaler
@@ -23,8 +25,11 @@ LABEL = "result_1"
 
 def model_rows(spark: SparkSession, data_dir: str, seed: int = 42, share: float = 0.2) -> DataFrame:
     """Game rows with all four features, the label and the validation flag."""
-    games = feats.game_features(read_table(spark, data_dir, "team_game_log"))
-    rows = feats.complete_features(games)
+    return model_rows_of(read_table(spark, data_dir, "team_game_log"), seed, share)
+
+
+def model_rows_of(log: DataFrame, seed: int = 42, share: float = 0.2) -> DataFrame:
+    rows = feats.complete_features(feats.game_features(log))
     return rows.select("game_id", "season_id", "game_date", *FEATURES, LABEL,
                        is_validation(F.col("game_id"), seed, share).alias("is_validation"))
 
@@ -36,11 +41,13 @@ def default_model_path(spark: SparkSession, data_dir: str) -> str:
 # ---------------------------------------------------------------- fitting
 
 def fit_model(spark: SparkSession, train: DataFrame, cfg: TrainConfig | None = None,
-              on_epoch=None) -> HomeWinModel:
-    """Fit scaler and network on training rows."""
-    scaler = fit_scaler(train, FEATURES)
-    scaled = train.select("game_id", LABEL, *scaler.z(FEATURES))
-    z_cols = [f"z_{f}" for f in FEATURES]
+              on_epoch=None, features: Sequence[str] = FEATURES) -> HomeWinModel:
+    """Fit scaler and network on training rows; the network is as wide as there are ``features``."""
+    cfg = cfg or TrainConfig()
+    cfg = replace(cfg, layers=[len(features), *cfg.layers[1:]])
+    scaler = fit_scaler(train, features)
+    scaled = train.select("game_id", LABEL, *scaler.z(features))
+    z_cols = [f"z_{f}" for f in features]
     params = train_network(spark, scaled, z_cols, LABEL, "game_id", cfg, on_epoch)
     return HomeWinModel(scaler, params)
 
@@ -73,9 +80,13 @@ def _train_and_report(spark, rows: DataFrame, train_cond, val_cond, cfg, model_p
 def train_and_evaluate(spark: SparkSession, data_dir: str, model_path: str | None = None,
                        cfg: TrainConfig | None = None) -> DataFrame:
     """Seeded 80/20 split, fit scaler and network, save both, report validation metrics."""
-    model_path = model_path or default_model_path(spark, data_dir)
-    rows = model_rows(spark, data_dir)
-    _, report = _train_and_report(spark, rows, ~F.col("is_validation"), F.col("is_validation"),
+    return train_on_log(spark, read_table(spark, data_dir, "team_game_log"),
+                        model_path or default_model_path(spark, data_dir), cfg)
+
+
+def train_on_log(spark: SparkSession, log: DataFrame, model_path: str, cfg: TrainConfig | None = None) -> DataFrame:
+    """As ``train_and_evaluate``, on any game log."""
+    _, report = _train_and_report(spark, model_rows_of(log), ~F.col("is_validation"), F.col("is_validation"),
                                   cfg, model_path)
     return report
 
@@ -263,6 +274,75 @@ def time_ordered_validation(spark: SparkSession, data_dir: str, val_season_start
     return report.drop("val_home_wins", "val_other")
 
 
+REPORTED = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+
+
+def _metrics_of() -> list[Column]:
+    return [*(metrics.percent(c) for c in REPORTED), F.col("log_loss").alias("val_log_loss")]
+
+
+def train_on_cleaned_games(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                           cfg: TrainConfig | None = None) -> DataFrame:
+    """One model for games without summer, preseason and negative-minute ones, reported by type of game.
+
+    The log is cleaned before any average is taken. The row ``all`` covers all types together.
+    """
+    log = read_table(spark, data_dir, "team_game_log")
+    unwanted = quality.game_type_split(log).where("NOT keep_for_training").select("game_id", "season_id")
+    broken = players.negative_minute_games(read_table(spark, data_dir, "player_box_scores"))
+    cleaned = log.join(unwanted, ["game_id", "season_id"], "left_anti").join(broken, "game_id", "left_anti")
+
+    rows = model_rows_of(cleaned).withColumn("game_type", game_type(F.col("season_id"))).checkpoint()
+    train = rows.where("NOT is_validation")
+    if train.isEmpty():
+        scored = rows.where("is_validation").withColumn("p", F.lit(None).cast("double"))
+    else:
+        model = fit_model(spark, train, cfg)
+        model.save(spark, model_path or stable_folder(spark, "models", data_dir, "home_win_cleaned"))
+        scored = model.score(spark, rows.where("is_validation"), FEATURES)
+
+    def by_type(df: DataFrame) -> DataFrame:
+        return df.withColumn("game_type", F.explode(F.array("game_type", F.lit("all"))))
+
+    counts = by_type(rows.select("game_type", "is_validation")).groupBy("game_type").agg(
+        F.count("*").alias("n_rows"), F.count_if(~F.col("is_validation")).alias("n_train"),
+        F.count_if("is_validation").alias("n_val"))
+    report = metrics.classification_report(by_type(scored), LABEL, "p", ["game_type"])
+    return counts.join(report.select("game_type", *_metrics_of()), "game_type", "left")
+
+
+PLAYER_INPUTS = [f"{c}_{side}" for side in "12" for c in ("available", "out", "available_ppg", "out_ppg", "rest_days")]
+
+
+def player_feature_model(spark: SparkSession, data_dir: str, val_season_start: int = 2025,
+                         cfg: TrainConfig | None = None) -> DataFrame:
+    """The home-win network with player strength and rest days as inputs, beside the one on the four averages.
+
+    Both learn from the same games of earlier seasons and are measured on the same season.
+    """
+    log = read_table(spark, data_dir, "team_game_log")
+    games = player_form.with_player_features(feats.pregame_features(log), read_table(spark, data_dir, "player_box_scores"))
+    games = games.join(schedule.rest_days(log).drop("game_date"), ["game_id", "team_id_1", "team_id_2"])
+    inputs = {"team_averages": FEATURES, "with_players": [*FEATURES, *PLAYER_INPUTS]}
+    rows = (games.select("game_id", "season_id", LABEL, *inputs["with_players"]).dropna(subset=inputs["with_players"])
+            .checkpoint())
+    train = rows.where(season_start_of_id(F.col("season_id")) < val_season_start)
+    val = rows.where(F.col("season_id").endswith(str(val_season_start)))
+    n_train, n_val = train.count(), val.count()
+    reports = []
+    for name, features in inputs.items():
+        found = spark.createDataFrame([(name, len(features), n_train, n_val)],
+                                      "feature_set string, n_inputs int, n_train long, n_val long")
+        if n_train and n_val:
+            scored = fit_model(spark, train, cfg, features=features).score(spark, val, features)
+            report = metrics.classification_report(scored, LABEL, "p")
+            found = found.crossJoin(report.select(*_metrics_of()))  # one row each
+        else:
+            found = found.withColumns({c: F.lit(None).cast("double") for c in [*REPORTED, "val_log_loss"]})
+        reports.append(found)
+    return reports[0].unionByName(reports[1])
+
+
 def _vector_rows(rows: DataFrame, scaler: Scaler | None):
     from pyspark.ml.functions import array_to_vector
     cols = scaler.z(FEATURES) if scaler else [F.col(f) for f in FEATURES]

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the player box-score jobs."""
 
+from courtside.plans.games_sql import PREGAME_CTE
+
 # Minutes text forms: M:SS, M.000000:SS, plain M; a leading '-' marks a negative value.
 _SECONDS = """CASE
   WHEN regexp_matches(trim(min), '^[0-9]+:[0-5][0-9]$')
@@ -69,7 +71,23 @@ SELECT player_id, game_id, game_date, season,
 FROM s WINDOW w AS (PARTITION BY player_id, season ORDER BY game_date, game_id,
   seconds NULLS FIRST, pts NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
+PLAYER_FEATURE_GAMES_SQL = PREGAME_CTE + f""", rows AS (SELECT DISTINCT * FROM player_box_scores),
+s AS (SELECT *, {_SEASON} AS season, {_SECONDS} AS seconds FROM rows),
+form AS (SELECT *, (SELECT avg(e.pts) FROM s e WHERE e.player_id = s.player_id AND e.season = s.season
+    AND e.seconds IS NOT NULL AND (e.game_date, e.game_id) < (s.game_date, s.game_id)) AS ppg FROM s),
+players AS (SELECT game_id, team_id, player_id, max(ppg) AS ppg, bool_or(trim(coalesce(comment, '')) <> ''
+    AND NOT starts_with(trim(comment), 'DNP - Coach''s Decision')) AS missing FROM form GROUP BY ALL),
+side AS (SELECT game_id, team_id, count(*) FILTER (WHERE NOT missing) AS available, count(*) FILTER (WHERE missing) AS gone,
+    sum(ppg) FILTER (WHERE NOT missing) AS available_ppg, coalesce(sum(ppg) FILTER (WHERE missing), 0) AS out_ppg
+  FROM players GROUP BY ALL)
+SELECT g.game_id, season_id, game_date, team_id_1, team_id_2, avg_pts_1, avg_pts_2, avg_pts_opp_1, avg_pts_opp_2,
+  h.available AS available_1, h.gone AS out_1, h.available_ppg AS available_ppg_1, h.out_ppg AS out_ppg_1,
+  a.available AS available_2, a.gone AS out_2, a.available_ppg AS available_ppg_2, a.out_ppg AS out_ppg_2, result_1, result_2
+FROM games g LEFT JOIN side h ON h.game_id = g.game_id AND h.team_id = team_id_1
+LEFT JOIN side a ON a.game_id = g.game_id AND a.team_id = team_id_2"""
+
 REFERENCE_SQL = {
+    "player_feature_games": PLAYER_FEATURE_GAMES_SQL,
     "parse_player_minutes": PARSE_PLAYER_MINUTES_SQL,
     "player_season_stats": PLAYER_SEASON_STATS_SQL,
     "top_scorers": TOP_SCORERS_SQL,

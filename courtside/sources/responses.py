@@ -59,8 +59,9 @@ def classify(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     first = F.get(F.from_json(body, _RESULT_SETS, {"allowSingleQuotes": "false"})["resultSets"], F.lit(0))
-    # the parser stops after the first value, so what follows it, like an error page, is looked for here
-    ends = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    # the parser stops after the first value, so what follows it, like an error page or a second body, is looked
+    # for by reading the body as the first of two values of an array
+    ends = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
     with_set = spread(responses).withColumn("_first", first)
     has_set = (F.col("_first").isNotNull() & F.col("_first.headers").isNotNull()
                & F.col("_first.rowSet").isNotNull())

@@ -7,6 +7,8 @@ from courtside.plans.games_sql import REFERENCE_SQL
 from tests.oracle import check_against_sql
 
 JOBS = {
+    "rest_days": games.rest_days,
+    "resolve_team_names": games.resolve_team_names,
     "game_features": games.game_features,
     "pregame_features": games.pregame_features,
     "team_latest_form": games.team_latest_form,

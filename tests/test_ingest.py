@@ -57,6 +57,14 @@ def test_classify_reasons(spark):
                    7: "null_body", 8: "no_result_set"}
 
 
+def test_a_body_is_one_json_value(spark):
+    good = _body([_log_row(1, "g1", "2021-11-01", "A vs. B", "W", 100)])
+    bodies = [good, f" {good}\n", good + good, good + " x}", good + "," + good, good + "]", good[:-1], "[" + good + "]"]
+    rows = _responses(spark, [(i, R.GAME_LOGS, 1, None, None, 6, 200, b) for i, b in enumerate(bodies)])
+    got = {r.response_id: r.reason for r in R.classify(rows).collect()}
+    assert got == {0: None, 1: None, **dict.fromkeys(range(2, 7), "not_json"), 7: "no_result_set"}
+
+
 def test_parse_game_logs_types_latest_and_years(spark):
     rows = ingest.parse_game_logs(R.classify(made_up_responses(spark)), as_of_year=2027).collect()
     by = {(r.team_id, r.game_id): r for r in rows}

@@ -25,6 +25,7 @@ JOBS = {
     "box_score_reconciliation": (players.box_score_reconciliation, players_sql),
     "approx_distinct_players": (players.approx_distinct_players, players_sql),
     "player_pregame_form": (players.player_pregame_form, players_sql),
+    "player_feature_games": (players.player_feature_games, players_sql),
     "season_refresh_plan": (ingest.season_refresh_plan, ingest_sql),
     "box_score_work_list": (ingest.box_score_work_list, ingest_sql),
 }
