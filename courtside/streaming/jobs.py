@@ -129,14 +129,17 @@ _TAGGED_BOX = T.StructType(list(PLAYER_BOX_SCORES.fields) + [
     T.StructField("fetched_at", T.TimestampType()), T.StructField("response_id", T.LongType())])
 
 
+_ANSWERS = T.StructType([T.StructField("game_id", T.StringType()), *_TAGGED_BOX.fields[-2:]])
+
+
 def start_box_scores(responses: DataFrame, work_list: DataFrame, sink: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Load each listed game's player rows from the best response seen so far.
 
     ``work_list`` (game_id, game_date) is fixed when the job starts. Every
-    batch writes, per listed game, the rows of its best response in that
-    batch, tagged with the response's fetch time and id, and quarantines the
-    batch's unusable bodies; reading keeps each game's best response overall.
+    batch writes, per listed game, which response is its best in that batch
+    and that response's rows, and quarantines the batch's unusable bodies;
+    reading keeps each game's best response overall, also if it has no rows.
     """
     work = work_list.select("game_id", "game_date").checkpoint(eager=True)
 
@@ -145,6 +148,7 @@ def start_box_scores(responses: DataFrame, work_list: DataFrame, sink: str, chec
         write_batch(R.quarantined(classified, R.BOX_SCORES), f"{sink}/quarantine", batch_id)
         answers = R.latest_per_key(R.usable(classified, R.BOX_SCORES), ["game_id"])
         answered = work.join(answers, "game_id", "inner")
+        write_batch(answered.select("game_id", "fetched_at", "response_id"), f"{sink}/answers", batch_id)
         rows = R.explode_rows(answered, _TAGGED_BOX, {
             "game_id": F.col("game_id"), "game_date": F.col("game_date"),
             "fetched_at": F.col("fetched_at"), "response_id": F.col("response_id")})
@@ -157,7 +161,8 @@ def start_box_scores(responses: DataFrame, work_list: DataFrame, sink: str, chec
 def read_box_scores(spark: SparkSession, sink: str) -> DataFrame:
     """Rows of each game's latest-fetched usable response across all batches."""
     rows = read_batches(spark, f"{sink}/rows", _TAGGED_BOX)
-    best = rows.groupBy("game_id").agg(F.max(F.struct("fetched_at", "response_id")).alias("_b"))
+    answers = read_batches(spark, f"{sink}/answers", _ANSWERS)
+    best = answers.groupBy("game_id").agg(F.max(F.struct("fetched_at", "response_id")).alias("_b"))
     chosen = rows.join(best, "game_id").where(
         (F.col("fetched_at") == F.col("_b.fetched_at"))
         & (F.col("response_id") == F.col("_b.response_id")))

@@ -105,6 +105,24 @@ def test_box_score_stream_equals_batch_load(spark, sf01, scratch):
     _same(got, want.select(*got.columns))
 
 
+def test_an_empty_newer_response_clears_a_game(spark, scratch):
+    import datetime
+    import json
+
+    from courtside.sources.schemas import API_RESPONSES
+    # made-up responses: the later one of game g has no rows
+    bodies = [[[7, 12]], []]
+    rows = [(i, "boxscoretraditionalv2", None, None, "g", datetime.datetime(2027, 1, 8, 6 + i), 200, json.dumps(
+        {"resultSets": [{"name": "PlayerStats", "headers": ["PLAYER_ID", "PTS"], "rowSet": b}]})) for i, b in enumerate(bodies)]
+    work = spark.createDataFrame([("g", datetime.date(2027, 1, 7))], "game_id string, game_date date")
+    for name, sent in (("one", rows[:1]), ("both", rows)):
+        landing, files = _stage(spark, spark.createDataFrame(sent, API_RESPONSES), f"{scratch}/{name}", "resp", len(sent))
+        _land(files)
+        jobs.start_box_scores(stream_table(spark, landing, "api_responses", files_per_trigger=1), work,
+                              f"{scratch}/{name}/box", f"{scratch}/{name}/ckpt").awaitTermination()
+        assert jobs.read_box_scores(spark, f"{scratch}/{name}/box").count() == (name == "one")
+
+
 def test_payload_error_stream_counts_every_row_once(spark, sf01, scratch):
     from courtside.sources import responses as R
     table = read_table(spark, sf01, "api_responses")
