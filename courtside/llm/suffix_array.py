@@ -90,7 +90,10 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     """
     eight = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(limit + 15, np.uint8)), 8)
     words = np.ascontiguousarray(eight).view("<u8").ravel()
-    shared, one, other = np.zeros(len(data) + 1, np.int64), order[1:], order[:-1]
+    before = np.full(len(data) + 1, -1)
+    before[order[1:]] = order[:-1]
+    one = np.flatnonzero(before >= 0)  # in text order neighbours mostly follow neighbours, which memory likes
+    shared, other = np.zeros(len(data) + 1, np.int64), before[one]
     shared[one] = np.minimum(limit, len(data) - np.maximum(one, other))
     for done in range(0, limit, 8):
         differ = words[one + done] ^ words[other + done]
@@ -98,8 +101,9 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         lowest = differ[ended] & (~differ[ended] + np.uint64(1))
         first = (np.frexp(lowest.astype(np.float64))[1] - 1) // 8  # the first byte that differs
         shared[one[ended]] = np.minimum(shared[one[ended]], done + first)
-        same = differ == 0
-        one, other = one[same], other[same]
+        if len(ended):
+            same = differ == 0
+            one, other = one[same], other[same]
     return shared
 
 
