@@ -19,7 +19,7 @@ from courtside.llm.quality import fit_quality, score_quality
 from courtside.llm.repeated_passages import cut_repeats
 from courtside.llm.sharding import shuffle_to_shards
 from courtside.llm.token_files import read_token_files, word_encoder, write_token_files
-from courtside.llm.url_reputation import judge_urls, symbol_junk
+from courtside.llm.url_reputation import judge_urls
 from courtside.session import run_folder
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -50,8 +50,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by rules and else by how often the host's pages are junk."""
-    judged = judge_urls(read_table(spark, sf_dir, "pages"), symbol_junk("html"), URL_RULES)
+    """Allow or block every page's URL, by rules and else by how often they block the host's other pages."""
+    judged = judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

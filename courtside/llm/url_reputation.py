@@ -1,7 +1,8 @@
 """URL filter by host reputation, with allow and block rules that go first.
 
-Reputation is the share of bad pages, estimated by empirical Bayes. The outcomes of labelled pages
-are counted for each host, registered domain and suffix. From the top down, each level's rate is the
+Reputation is the share of bad pages, estimated by empirical Bayes. Where pages have no outcomes of
+their own, the rules label those that they decide, so that what is blocked on a host, its domain or suffix
+speaks about its other pages. The outcomes of labelled pages are counted for each host, registered domain and suffix. From the top down, each level's rate is the
 mean of a beta-binomial posterior whose prior is centred on the level above; how strongly it pulls is
 fitted to how much rates differ within that level. A host is blocked if even a low bound of its bad
 share is above ``max_bad``, so that few or chance outcomes never block a host.
@@ -19,6 +20,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.common import stored
+
+#: Common public suffixes of two names.
+LONG_SUFFIXES = ("ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
+                 "com.hk", "com.mx", "com.sg", "com.tr", "com.tw", "edu.au", "edu.cn", "gov.au", "gov.uk", "ne.jp", "net.au",
+                 "or.jp", "org.au", "org.br", "org.uk")
 #: Limits of a prior's strength, in pages.
 WEAKEST, STRONGEST = 2.0, 1000.0
 
@@ -34,7 +41,7 @@ def url_path(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def registered_domain(host: Column, long_suffixes: Sequence[str] = ()) -> Column:
+def registered_domain(host: Column, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
     """The suffix of a host and one name more. ``long_suffixes`` are those of two names, like ``co.uk``."""
     two = F.substring_index(host, ".", -2)
     return F.when(two.isin(*long_suffixes), F.substring_index(host, ".", -3)).otherwise(two)
@@ -74,7 +81,7 @@ def _posterior(counts: DataFrame, above: DataFrame | None = None, parent: str |
     return counts.crossJoin(F.broadcast(fitted)).withColumn("rate", rate)  # one row
 
 
-def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = (), sureness: float = 2.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIXES, sureness: float = 2.0) -> DataFrame:
     """``host``, the posterior mean ``rate`` of its bad pages and the low bound ``at_least``.
 
     ``outcomes`` has ``host`` and ``bad`` (1, 0, or null for a page that isn't labelled). The bound
@@ -83,31 +90,28 @@ def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = (), sure
     hosts = (outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
              .withColumn("domain", registered_domain(F.col("host"), long_suffixes))
              .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")))
+    hosts = stored(hosts)  # every level is read several times
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    by_suffix = _posterior(suffixes)
-    by_domain = _posterior(domains, by_suffix, "suffix")
+    by_suffix = stored(_posterior(suffixes))
+    by_domain = stored(_posterior(domains, by_suffix, "suffix"))
     rated = _posterior(hosts.drop("suffix"), by_domain, "domain")
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("strength") + 1))
     return rated.select("host", "rate", F.greatest(F.lit(0.0), F.col("rate") - sureness * deviation).alias("at_least"))
 
 
-def judge_urls(pages: DataFrame, bad: Column, rules: Sequence[tuple[str, str]] = (), max_bad: float = 0.5,
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (), bad: Column | None = None, max_bad: float = 0.5,
                url: str = "url", **options) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
-    ``bad`` is the outcome of a page, from the columns of ``pages``: 1, 0 or null. ``rules`` are pairs
-    of a verdict and a pattern; ``options`` go to ``host_reputation``.
+    ``rules`` are pairs of a verdict and a pattern. ``bad`` is the outcome of a page, from the columns of
+    ``pages``: 1, 0 or null; without it, pages that a rule blocks are 1 and those that one allows are 0.
+    ``options`` go to ``host_reputation``.
     """
     pages = pages.drop("host", "path", "rule", "verdict")
-    reputation = host_reputation(pages.select(url_host(url).alias("host"), bad.cast("int").alias("bad")), **options)
-    rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
+    rule, verdict = matching_rule(url_host(url), url_path(url), rules)
+    outcome = (verdict == "block") if bad is None else bad
+    reputation = host_reputation(pages.select(url_host(url).alias("host"), outcome.cast("int").alias("bad")), **options)
     judged = F.when(F.col("at_least") > max_bad, "block").otherwise("allow")
-    return (pages.withColumn("host", url_host(url)).withColumn("path", url_path(url)).join(reputation, "host")
-            .select(*pages.columns, "host", "path", rule.alias("rule"), F.coalesce(verdict, judged).alias("verdict")))
-
-
-def symbol_junk(html: Column | str, share: float = 0.02) -> Column:
-    """1 for a page with many runs of symbols, 0 for others, null for one without content."""
-    runs = F.regexp_count(html, F.lit(r"[#$%*!]{2,}|\|"))
-    return F.when(F.length(html) > 0, (runs >= share * F.length(html)).cast("int"))
+    return (pages.withColumn("host", url_host(url)).join(reputation, "host")
+            .select(*pages.columns, "host", url_path(url).alias("path"), rule.alias("rule"), F.coalesce(verdict, judged).alias("verdict")))

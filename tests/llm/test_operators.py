@@ -307,13 +307,23 @@ def test_urls_by_rule_and_reputation(spark):
     more = [("https://a.b.org/en/1?x", None), ("https://b.org", None), (None, None), ("no url", 1), ("http://new.example.com/", None)]
     pages = spark.createDataFrame([(*r, "own") for r in good + bad + more], "url string, bad int, host string")
     rules = [("block", "org/"), ("allow", "b.org/en/")]
-    got = {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, F.col("bad"), rules).collect()}
+    got = {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules, F.col("bad")).collect()}
     assert got["http://good.example.com/1"] == ("good.example.com", "/1", None, "allow")
     assert got["http://Bad.example.com/1"] == ("bad.example.com", "/1", None, "block")
     assert got["https://a.b.org/en/1?x"] == ("a.b.org", "/en/1", "b.org/en/", "allow")
     assert got["https://b.org"] == ("b.org", "", None, "allow")
     assert got[None][:3] == got["no url"][:3] == ("", "", None)
-    assert judge_urls(pages.limit(0), F.col("bad"), rules).count() == 0
+    assert judge_urls(pages.limit(0), rules, F.col("bad")).count() == 0
+
+
+def test_rules_speak_for_the_rest_of_a_host(spark):
+    urls = [f"http://{host}/{path}/{i}" for i in range(60) for host, path in (
+        ("spam.one.co.uk", "ads"), ("fine.two.co.uk", "ads" if i < 3 else "news"), ("half.three.co.uk", ("ads", "news")[i % 2]))]
+    asked = [f"http://{host}/about" for host in ("spam.one.co.uk", "fine.two.co.uk", "half.three.co.uk", "x.four.co.uk")]
+    rules = [(verdict, f"co.uk/{path}/") for verdict, path in (("block", "ads"), ("allow", "news"))]
+    pages = spark.createDataFrame([(u,) for u in urls + asked], "url string")
+    got = {r.host: r.verdict for r in judge_urls(pages, rules).where("rule IS NULL").collect()}
+    assert got == {"spam.one.co.uk": "block", "fine.two.co.uk": "allow", "half.three.co.uk": "allow", "x.four.co.uk": "allow"}
 
 
 def test_hashes_do_not_depend_on_place():
