@@ -99,3 +99,26 @@ def dashboard_reconciliation(team_seasons: DataFrame, log: DataFrame) -> DataFra
     return joined.where(differs).select(
         "team_id", "season", F.col("gp").alias("stored_gp"), "log_gp",
         F.col("w").alias("stored_w"), "log_w", F.col("pts").alias("stored_pts"), "log_pts")
+
+
+def log_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What replacing the ``old`` game log by ``new`` (one row per team and game) adds, drops or changes.
+
+    Null and NaN are the same value. Rows that stay as they are aren't listed, even if stored repeatedly.
+    """
+    keys = ["team_id", "game_id"]
+    values = [c for c in old.columns if c not in keys]
+
+    def plain(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select(*keys, F.lit(1).alias(prefix), *(
+            (F.nanvl(F.col(c), F.lit(None).cast("double")) if kind == "double" else F.col(c)).alias(f"{prefix}_{c}")
+            for c, kind in df.dtypes if c in values))
+
+    both = plain(old, "old").join(plain(new, "new"), keys, "full_outer")
+    paired = F.col("old").isNotNull() & F.col("new").isNotNull()
+    found = both.groupBy(*keys).agg(
+        F.count("old").alias("stored_rows"), F.count("new").alias("_new"),
+        *(F.max(paired & ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))).alias(c) for c in values))
+    names = F.array_compact(F.array(*(F.when(F.col(c), F.lit(c)) for c in sorted(values))))
+    change = F.when(F.col("stored_rows") == 0, "added").when(F.col("_new") == 0, "dropped").when(F.size(names) > 0, "changed")
+    return found.select(*keys, change.alias("change"), "stored_rows", names.alias("changed_columns")).where("change IS NOT NULL")

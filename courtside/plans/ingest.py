@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import season_label
 from courtside.operators import features as feats
+from courtside.operators import quality
 from courtside.operators.windows import global_row_number
 from courtside.plans.common import warehouse_for
 from courtside.sources import responses as R
@@ -58,6 +59,12 @@ def _refresh_game_logs(wh: Warehouse, as_of_year: int) -> DataFrame:
     return log
 
 
+def reload_changes(spark: SparkSession, data_dir: str, as_of_year: int = 2027) -> DataFrame:
+    """What a full reload would add to, drop from or change in the stored log; nothing is written to it."""
+    classified = R.classify_once(read_table(spark, data_dir, "api_responses"), R.GAME_LOGS)
+    return quality.log_changes(read_table(spark, data_dir, "team_game_log"), parse_game_logs(classified, as_of_year))
+
+
 # ---------------------------------------------------------------- team seasons
 
 def latest_season(stored: DataFrame) -> DataFrame:

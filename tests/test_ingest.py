@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators import quality
 from courtside.plans import ingest
 from courtside.sources import responses as R
 from courtside.sources.schemas import API_RESPONSES, PLAYER_BOX_SCORES, TEAM_GAME_LOG
@@ -221,3 +222,26 @@ def test_empty_marker_is_no_version(spark, sf001, scratch):
     wh.replace("numbers", spark.range(3))
     open(f"{scratch}/numbers/_commits/99999999999999999999-stopped", "w").close()  # as left by a stopped writer
     assert wh.read("numbers", spark.range(1).schema).count() == 3
+
+
+def test_reload_changes_are_what_a_reload_does(spark, sf01, scratch):
+    changes = {(r.team_id, r.game_id): r for r in ingest.reload_changes(spark, sf01).collect()}
+    new = ingest.refresh_game_logs(spark, sf01, f"{scratch}/w")
+    assert quality.log_changes(new, new).count() == 0
+
+    def by_key(log):
+        rows = {}
+        for r in log.collect():
+            values = {c: None if isinstance(v, float) and v != v else v for c, v in r.asDict().items()}
+            rows.setdefault((r.team_id, r.game_id), []).append(values)
+        return rows
+
+    old, new, want = by_key(read_table(spark, sf01, "team_game_log")), by_key(new), {}
+    for key in old.keys() | new.keys():
+        rows = old.get(key, [])
+        columns = sorted({c for r in rows for c in r if key in new and r[c] != new[key][0][c]})
+        change = "added" if not rows else "dropped" if key not in new else "changed" if columns else None
+        if change:
+            want[key] = (change, len(rows), columns)
+    assert {k: (r.change, r.stored_rows, r.changed_columns) for k, r in changes.items()} == want
+    assert {r.change for r in changes.values()} >= {"added", "changed"}

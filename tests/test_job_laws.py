@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators import features as feats
+from courtside.operators import ratings
 from courtside.operators.network import TrainConfig
 from courtside.plans import games, ingest, modeling, players, pricing, steps
 from courtside.sources.tables import Warehouse, read_table
@@ -26,6 +27,20 @@ def test_ratings_solve_the_rating_equations(spark, sf01):
             assert r[team] == pytest.approx(want, abs=1e-4)
 
 
+def test_each_part_of_a_schedule_has_its_own_mean(spark):
+    # made-up games: teams 1 to 3 never meet 8 and 9
+    rows = [("s", 1, 2, 100, 90), ("s", 2, 3, 100, 96), ("s", 1, 2, 80, 90), ("s", 8, 9, 70, 60), ("t", 1, 8, 50, 50)]
+    frame = spark.createDataFrame([(*r, r[3] - r[4], r[4] - r[3], str(i)) for i, r in enumerate(rows)], (
+        "season_id string, team_id_1 long, team_id_2 long, pts_1 int, pts_2 int, plus_minus_1 int, plus_minus_2 int, game_id string"))
+    for name in ("team_name_1", "team_name_2"):
+        frame = frame.withColumn(name, F.lit("x"))
+    frame = frame.withColumns({"result_1": F.lit(1), "result_2": F.lit(0), "game_date": F.current_date()})
+    got = {(r.season_id, r.team_id): round(r.rating, 6) for r in ratings.opponent_adjusted_ratings(spark, frame).collect()}
+    third = {("s", 1): 2 / 3, ("s", 2): 2 / 3, ("s", 3): -10 / 3}
+    assert got == {k: round(v, 6) for k, v in third.items()} | {("s", 8): 5, ("s", 9): -5, ("t", 1): 0, ("t", 8): 0}
+    assert ratings.opponent_adjusted_ratings(spark, frame.limit(0)).count() == 0
+
+
 def test_points_quantiles_are_within_rank_error(spark, sf01):
     out = {r.season_id: r for r in games.approx_points_quantiles(spark, sf01).collect()}
     log = read_table(spark, sf01, "team_game_log").where("pts IS NOT NULL AND wl IS NOT NULL")
