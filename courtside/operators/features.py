@@ -52,8 +52,9 @@ def needs_split(log: DataFrame, strategy: str = "auto") -> bool:
     """
     if strategy in ("split", "direct"):
         return strategy == "split"
-    done = finished_games(log)
-    return largest_group(done, ["team_id", "season_id"], HOT_KEY_ROWS) > HOT_KEY_ROWS
+    if log.count() <= HOT_KEY_ROWS:  # read from the files' metadata, as nothing is filtered
+        return False
+    return largest_group(finished_games(log), ["team_id", "season_id"]) > HOT_KEY_ROWS
 
 
 def home_rows(log: DataFrame) -> DataFrame:
