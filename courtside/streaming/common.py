@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.sources import commits
 from courtside.sources.schemas import SCHEMAS
+from courtside.sources.tables import is_folder, table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -42,7 +43,10 @@ def stream_table(spark: SparkSession, folder: str, name: str,
 
 
 def stream_data_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream one table of a data folder (``<data_dir>/<name>.parquet``)."""
+    """Stream one table of a data folder: ``<data_dir>/<name>.parquet``, one file or a folder of files."""
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return stream_table(spark, path, name)
     return stream_table(spark, data_dir, name, file_pattern=f"{name}.parquet")
 
 

@@ -250,10 +250,14 @@ def read_game_features(spark: SparkSession, sink: str) -> DataFrame:
     return df.select(*_STREAM_GAME_COLUMNS)
 
 
+_CANDIDATES = ("team_name string, h struct<game_date date, game_id string, avg_pts_1 double, avg_pts_opp_1 double>, "
+               "a struct<game_date date, game_id string, avg_pts_2 double, avg_pts_opp_2 double>")
+
+
 def read_latest_form(spark: SparkSession, sink: str) -> DataFrame:
-    """Newest home and away form per name across the seasons' candidates."""
+    """Newest home and away form per name across the seasons' candidates; empty if no game has come yet."""
     paths = _current_seasons(spark, f"{sink}/form_candidates")
-    c = spark.read.parquet(*paths)
+    c = spark.read.schema(_CANDIDATES).parquet(*paths) if paths else spark.createDataFrame([], _CANDIDATES)
     home = c.where(F.col("h").isNotNull()).groupBy("team_name").agg(
         F.max_by("h", F.struct("h.game_date", "h.game_id", "h.avg_pts_1", "h.avg_pts_opp_1"))
         .alias("h"))

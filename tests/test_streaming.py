@@ -90,6 +90,20 @@ def test_game_features_stream_with_late_rows_equals_batch(spark, sf01, scratch):
     _same(latest.select(*want_form.columns), want_form)
 
 
+def test_latest_form_streams_a_table_stored_as_a_folder(spark, sf001, scratch):
+    table = read_table(spark, sf001, "team_game_log")
+    table.repartition(3).write.parquet(f"{scratch}/team_game_log.parquet")
+    got = jobs.stream_latest_form(spark, scratch)
+    want = form.team_latest_form(feats.game_features(table))
+    assert got.count() > 0
+    _same(got.select(*want.columns), want)
+
+
+def test_latest_form_without_games_is_empty(spark, sf001, scratch):
+    read_table(spark, sf001, "team_game_log").limit(0).write.parquet(f"{scratch}/team_game_log.parquet")
+    assert jobs.stream_latest_form(spark, scratch).count() == 0
+
+
 def test_box_score_stream_equals_batch_load(spark, sf01, scratch):
     responses = read_table(spark, sf01, "api_responses")
     landing, files = _stage(spark, responses, scratch, "resp", 4)
