@@ -291,6 +291,10 @@ def stream_latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pricing requests
 
+_PRICED = ("request_id bigint, avg_pts_1 double, avg_pts_opp_1 double, avg_pts_2 double, avg_pts_opp_2 double, "
+           "win_pct double, ev_1 double, ev_2 double")
+
+
 def start_price_requests(spark: SparkSession, requests: DataFrame, games: DataFrame, model,
                          sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Price requests as they arrive against static latest form and a saved model."""
@@ -316,4 +320,4 @@ def stream_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                              games_of(spark, data_dir), model, f"{root}/priced",
                              f"{root}/_checkpoint")
     run_to_end(q)
-    return spark.read.parquet(f"{root}/priced")
+    return spark.read.schema(_PRICED).parquet(f"{root}/priced")

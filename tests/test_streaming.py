@@ -175,3 +175,16 @@ def test_price_request_stream_equals_batch_pricing(spark, sf001, scratch):
     from tests.oracle import assert_same
     assert_same([tuple(r) for r in got.select(*want.columns).collect()],
                 [tuple(r) for r in want.collect()], places=9)
+
+
+def test_price_stream_reads_folders_and_may_have_no_requests(spark, sf001, scratch):
+    from courtside.operators.network import TrainConfig
+    from courtside.plans.modeling import train_and_evaluate
+    requests = read_table(spark, sf001, "matchup_requests")
+    for name, sent in (("some", requests), ("none", requests.limit(0))):
+        read_table(spark, sf001, "team_game_log").write.parquet(f"{scratch}/{name}/team_game_log.parquet")
+        sent.repartition(2).write.parquet(f"{scratch}/{name}/matchup_requests.parquet")
+        train_and_evaluate(spark, f"{scratch}/{name}", cfg=TrainConfig(epochs=1))
+        priced = jobs.stream_price_requests(spark, f"{scratch}/{name}")
+        assert priced.count() == sent.select("request_id").distinct().count()
+        assert priced.columns[0] == "request_id" and priced.columns[-1] == "ev_2"
