@@ -56,3 +56,10 @@ def test_few_keys_leave_the_large_table_in_place(spark):
     box = _box(spark, {}, {"game_id": "g2"})
     kept = box.join(saved_keys(box.where("game_id = 'g2'").select("game_id")), "game_id", "left_anti")
     assert [r.game_id for r in kept.collect()] == ["g1"] and not _shuffles(kept)
+
+
+def test_a_forecast_shuffles_box_scores_once(spark):
+    rows = player_form.forecast_rows(_box(spark, {}, {"game_id": "g2", "pts": 4}, {"game_id": "g3"}, {"player_id": None}))
+    assert sorted((r.game_id, r.prior_ppg, r.earlier_ppg) for r in rows.collect()) == [("g2", 8.0, 8.0), ("g3", 6.0, 6.0)]
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("REPARTITION_BY_COL") == 2 and "ReusedExchange" in plan
