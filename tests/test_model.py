@@ -3,8 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators.model import HomeWinModel
-from courtside.operators.network import (TrainConfig, cross_entropy, forward, gradients,
-                                         init_params, train_network)
+from courtside.operators.network import (ActiveUnits, TrainConfig, adam_step, cross_entropy, flatten, forward,
+                                         gradients, init_params, train_network, unflatten)
 from courtside.operators.scaler import Scaler, fit_scaler
 
 
@@ -83,6 +83,33 @@ def test_training_is_reproducible(spark):
         assert np.allclose(p, q, atol=1e-12)
 
 
+@pytest.mark.parametrize("dropout, l2", [(0.0, 0.0), (0.2, 1e-4)])
+def test_steps_without_silent_units_give_the_same_weights(dropout, l2):
+    cfg = TrainConfig(layers=[4, 12, 8, 1], dropout=dropout, l2=l2)
+    start = init_params(cfg.layers, seed=2)
+    start[1][:5] = -50.0  # these units fire for very large rows only
+    vec = flatten(start)
+    m, v, grad = np.zeros_like(vec), np.zeros_like(vec), np.empty_like(vec)
+    network = ActiveUnits(vec, m, v, 0, cfg)
+    params, grads = unflatten(vec, cfg.layers), unflatten(grad, cfg.layers)
+    rng, same, data = (np.random.default_rng(seed) for seed in (1, 1, 0))
+    widths = []
+    for step in range(1, 9001):
+        x = data.standard_normal((8, 4)) * (1000.0 if step == 600 else 1.0)  # wakes them once
+        y = (x[:, 0] > 0).astype(float)
+        network.train(x, y, rng)
+        keep = [(same.random((8, n)) >= dropout) / (1 - dropout) for n in cfg.layers[1:-1]] if dropout else None
+        gradients(params, x, y, keep, l2, grads)
+        adam_step(vec, m, v, grad, step, cfg)
+        widths.append(int(network.active[1].sum()))
+    if not l2:
+        assert widths[598] <= 7 < widths[599] and widths[-1] < widths[599]
+    weights, momentum, squares = network.merge()
+    assert np.allclose(weights, vec, rtol=0, atol=1e-9)
+    assert np.allclose(squares, v, rtol=1e-6, atol=1e-15)
+    assert not ((momentum != 0) & (np.abs(momentum) < np.finfo(float).tiny)).any()  # such numbers slow every step
+
+
 def test_model_save_load_scores_identically(spark, scratch):
     params = init_params([4, 6, 1], seed=5)
     model = HomeWinModel(Scaler(["a", "b", "c", "d"], 10, [1.0, 2.0, 3.0, 4.0], [1.0, 0.0, 2.0, 3.0]),
