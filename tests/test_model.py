@@ -110,6 +110,31 @@ def test_steps_without_silent_units_give_the_same_weights(dropout, l2):
     assert not ((momentum != 0) & (np.abs(momentum) < np.finfo(float).tiny)).any()  # such numbers slow every step
 
 
+def test_adam_follows_its_published_form():
+    cfg, rng = TrainConfig(), np.random.default_rng(4)
+    vec = rng.standard_normal(9)
+    weights, mean, square = vec.copy(), np.zeros(9), np.zeros(9)
+    sums, square_sums = np.zeros(9), np.zeros(9)
+    for step in range(1, 200):
+        g = rng.standard_normal(9) * 10.0 ** rng.integers(-9, 2)
+        mean = cfg.beta_1 * mean + (1 - cfg.beta_1) * g
+        square = cfg.beta_2 * square + (1 - cfg.beta_2) * g * g
+        rate = cfg.learning_rate * np.sqrt(1 - cfg.beta_2 ** step) / (1 - cfg.beta_1 ** step)
+        weights -= rate * mean / (np.sqrt(square) + cfg.epsilon)
+        adam_step(vec, sums, square_sums, g, step, cfg)
+    assert np.allclose(vec, weights, rtol=0, atol=1e-13)
+    assert np.allclose(sums * (1 - cfg.beta_1), mean) and np.allclose(square_sums * (1 - cfg.beta_2), square)
+
+
+def test_a_network_without_silent_units_looks_for_none():
+    cfg = TrainConfig(layers=[4, 12, 8, 1], dropout=0.2, l2=1e-4)
+    vec = flatten(init_params(cfg.layers, seed=2))
+    network = ActiveUnits(vec, np.zeros_like(vec), np.zeros_like(vec), 0, cfg)
+    data = np.random.default_rng(0)
+    network.train(data.standard_normal((32, 4)), np.ones(32), data)
+    assert all(a.all() for a in network.active) and len(network.silent) == 0
+
+
 def test_model_save_load_scores_identically(spark, scratch):
     params = init_params([4, 6, 1], seed=5)
     model = HomeWinModel(Scaler(["a", "b", "c", "d"], 10, [1.0, 2.0, 3.0, 4.0], [1.0, 0.0, 2.0, 3.0]),
